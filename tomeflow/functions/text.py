@@ -83,3 +83,8 @@ def url_slug_segment(url: Column | str) -> Column:
 def ilike_contains(c: Column | str, keyword: str) -> Column:
     """Unicode case-insensitive ``LIKE '%keyword%'``; '%' and '_' in the keyword stay wildcards."""
     return F.lower(col_of(c)).like("%" + keyword.lower() + "%")
+
+
+def try_cast(c: Column | str, to: str) -> Column:
+    """Cast that yields NULL instead of failing (ANSI mode stays on elsewhere)."""
+    return col_of(c).try_cast(to)
