@@ -60,3 +60,15 @@ def top_10_monthly(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
     w = Window.partitionBy("collect_year", "collect_month").orderBy(*order)
     ranked = keyed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(*TOP10_COLUMNS)
+
+
+def discount_performance(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Effective discount per month: 1 - revenue / revenue at list price."""
+    sold = F.col("sold_count_numeric")
+    rows = fact.where((sold > 0) & (F.col("discount_price") > 0) & (F.col("original_price") > 0))
+    dated = rows.join(dim_date.select("date_id", "collect_year", "collect_month"), "date_id")
+    g = dated.groupBy("collect_year", "collect_month").agg(
+        F.sum(F.col("discount_price") * sold).cast("decimal(38,2)").alias("revenue"),
+        F.sum(F.col("original_price") * sold).cast("decimal(38,2)").alias("list_revenue"))
+    rate = F.lit(1.0) - F.col("revenue").cast("double") / F.col("list_revenue").cast("double")
+    return g.select("collect_year", "collect_month", "revenue", "list_revenue", rate.alias("discount_rate"))
