@@ -19,7 +19,7 @@ from tomeflow.schemas import (BOOK_COLUMNS, BOOK_TYPES, CATEGORY_1_DEFAULT, LANG
 
 TEXT_DEFAULTS = {"category_1": CATEGORY_1_DEFAULT, "language": LANGUAGE_DEFAULT}
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def default_for(name: str) -> Column:
@@ -72,9 +72,18 @@ def parse_payloads(landing: DataFrame) -> DataFrame:
 
 def conformed_fields(rec: str = "rec") -> list[Column]:
     """The 22 staging columns from parsed text fields, defaults where absent or unfit."""
+    return _conformed(lambda name: F.col(f"{rec}.{name}"))
+
+
+def conformed_fields_from(df: DataFrame) -> list[Column]:
+    """As ``conformed_fields`` for text columns at the top level of ``df``."""
+    return _conformed(lambda name: F.col(name) if name in df.columns else F.lit(None).cast("string"))
+
+
+def _conformed(field) -> list[Column]:
     out = []
     for name in BOOK_COLUMNS:
-        value = cast_text(F.col(f"{rec}.{name}"), BOOK_TYPES[name])
+        value = cast_text(field(name), BOOK_TYPES[name])
         out.append(F.coalesce(value, default_for(name)).alias(name))
     return out
 
