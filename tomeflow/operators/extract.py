@@ -131,8 +131,8 @@ def party_columns() -> tuple[Column, Column, Column]:
                                                                 .contains("nhà cung cấp"))
                                              & F.lower(F.coalesce(b["label"], F.lit(""))).contains("nhà xuất bản")),
                                     F.lit(-1))
-    supplier = F.coalesce(_clean(sup_override["value"]), supplier)
-    publisher = F.coalesce(_clean(pub_override["value"]), publisher)
+    supplier = F.coalesce(strip_ws(sup_override["value"]), supplier)
+    publisher = F.coalesce(strip_ws(pub_override["value"]), publisher)
     return author, publisher, supplier
 
 
@@ -167,3 +167,33 @@ def normalize_ratings(raw: DataFrame) -> DataFrame:
 def normalize_sold_counts(raw: DataFrame, scale_bare_k: bool = False) -> DataFrame:
     token, number = sold_counter("sold_text", scale_bare_k)
     return raw.select("fetch_id", token.alias("sold_count"), number.alias("sold_count_numeric"))
+
+
+def to_staging_records(raw: DataFrame, id_col: str = "fetch_id", scale_bare_k: bool = False) -> DataFrame:
+    """Raw field texts to staging book records in one projection.
+
+    Rows without a base price are dropped.  Text fields with nothing found
+    are '', numbers 0; only url_img may be NULL.
+    """
+    from tomeflow.schemas import CATEGORY_1_DEFAULT, LANGUAGE_DEFAULT
+    cat2, cat3 = breadcrumb_columns()
+    author, publisher, supplier = party_columns()
+    token, number = sold_counter("sold_text", scale_bare_k)
+    priced = raw.withColumn("_base", base_price()).where(F.col("_base").isNotNull())
+    return priced.select(
+        id_col,
+        F.coalesce(strip_ws("title_text"), F.lit("")).alias("title"),
+        author.alias("author"), publisher.alias("publisher"), supplier.alias("supplier"),
+        F.lit(CATEGORY_1_DEFAULT).alias("category_1"), cat2.alias("category_2"), cat3.alias("category_3"),
+        F.coalesce(explicit_price("old_price_text"), F.col("_base")).cast("decimal(15,2)").alias("original_price"),
+        F.coalesce(explicit_price("current_price_text"), F.col("_base")).cast("decimal(15,2)").alias("discount_price"),
+        signed_percent(F.col("discount_text")).alias("discount_percent"),
+        star_rating("rating_text", "star_width").alias("rating"),
+        F.lit(0).alias("rating_count"),
+        token.alias("sold_count"), number.alias("sold_count_numeric"),
+        all_digits_int(F.coalesce(spec_text("Năm XB"), F.lit(""))).alias("publish_year"),
+        F.lit(LANGUAGE_DEFAULT).alias("language"),
+        all_digits_int(F.coalesce(spec_text("Số trang"), F.lit(""))).alias("page_count"),
+        spec_weight(F.coalesce(spec_text("Trọng lượng"), F.lit(""))).alias("weight"),
+        F.coalesce(spec_text("Kích Thước Bao Bì"), F.lit("")).alias("dimensions"),
+        "url", image_url().alias("url_img"), F.col("fetched_at").alias("time_collect"))
