@@ -15,7 +15,8 @@ from tomeflow.functions.prices import (digits_value, shop_price, signed_percent,
                                        star_rating)
 from tomeflow.functions.text import is_blank, strip_ws, try_cast
 
-ZERO_PRICE = F.lit(0).cast("decimal(15,2)")
+def zero_price() -> Column:
+    return F.lit(0).cast("decimal(15,2)")
 
 
 # ---------------------------------------------------------------- prices
@@ -41,7 +42,7 @@ def explicit_price(c: str) -> Column:
     """Digits of an explicit price span as an integer (no scaling); NULL when
     the span holds no digit, 0 when the number does not fit."""
     t = F.col(c)
-    return F.when(t.rlike("[0-9]"), F.coalesce(digits_value(t), ZERO_PRICE))
+    return F.when(t.rlike("[0-9]"), F.coalesce(digits_value(t), zero_price()))
 
 
 def resolve_prices(raw: DataFrame) -> DataFrame:
