@@ -75,9 +75,11 @@ FROM obs WHERE category_id IS NOT NULL"""
 DIM_PRODUCT_SQL = "WITH " + STAR_CTE + """
 SELECT product_id, title, coalesce(language, '') AS language, coalesce(page_count, 0) AS page_count,
        coalesce(weight, 0) AS weight, coalesce(dimensions, '') AS dimensions, coalesce(publish_year, 0) AS publish_year,
-       arg_min(url, (load_batch, time_collect IS NULL, time_collect, url IS NULL, url, url_img IS NULL, url_img)) AS url,
-       arg_min(url_img, (load_batch, time_collect IS NULL, time_collect, url IS NULL, url, url_img IS NULL, url_img)) AS url_img
+       arg_min({'u': url, 'i': url_img},
+               (load_batch, time_collect IS NULL, time_collect, url IS NULL, url, url_img IS NULL, url_img)) AS f
 FROM obs WHERE product_id IS NOT NULL GROUP BY ALL"""
+DIM_PRODUCT_SQL = ("SELECT product_id, title, language, page_count, weight, dimensions, publish_year, "
+                   "f.u AS url, f.i AS url_img FROM (" + DIM_PRODUCT_SQL + ")")
 DIM_DATE_SQL = "WITH " + STAR_CTE + """
 SELECT DISTINCT date_id, time_collect, CAST(time_collect AS DATE) AS collect_date,
        CAST(year(time_collect) AS INTEGER) AS collect_year, CAST(month(time_collect) AS INTEGER) AS collect_month,
