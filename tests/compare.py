@@ -54,9 +54,8 @@ def assert_same(spark_df, data_dir: str, sql: str, ordered: bool = False) -> int
     got = [tuple(norm(v) for v in r) for r in spark_df.collect()]
     want = [tuple(norm(v) for v in r) for r in expected]
     assert len(got) == len(want), (len(got), len(want))
-    # Rows equal in every ordering column may come in either order, so the
-    # rows are compared as multisets; ``ordered`` results are also checked
-    # to keep the reference's row count.
+    # Rows equal in every ordering column may come in either order, so rows
+    # are compared as multisets; the row count check above covers top-k sizes.
     got, want = sorted(got, key=sort_key), sorted(want, key=sort_key)
     for g, w in zip(got, want):
         assert all(close(a, b) for a, b in zip(g, w)), (g, w)

@@ -247,15 +247,25 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound Python, so a table stored in fewer file splits
+    than there are cores is spread over all cores first."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores, "page_id")
+    return pages
+
+
 def extract_product_fields(pages: DataFrame) -> DataFrame:
     """Raw field texts of product pages that have an <h1> (columns of
     ``schemas.RAW_FIELDS`` plus page_id, url, fetched_at)."""
     _ship_by_value()
-    return pages.select("page_id", "url", "fetched_at", "html").mapInArrow(_raw_batches, RAW_SCHEMA)
+    cols = spread(pages.select("page_id", "url", "fetched_at", "html"))
+    return cols.mapInArrow(_raw_batches, RAW_SCHEMA)
 
 
 def extract_listing_links(pages: DataFrame) -> DataFrame:
     """(page_id, url) for every tile link of listing pages, repeats included."""
     _ship_by_value()
-    links = pages.select("page_id", "html").mapInArrow(_link_batches, LINKS_SCHEMA)
+    links = spread(pages.select("page_id", "html")).mapInArrow(_link_batches, LINKS_SCHEMA)
     return links.select("page_id", F.explode("links").alias("url"))
