@@ -163,9 +163,12 @@ def load_batches(spark: SparkSession, staging: DataFrame, warehouse_dir: str,
     # Rebalancing by batch lets AQE split a huge batch and merge small ones
     # into well-sized files instead of one file per batch per task.
     fact = wh.fact_rows(staging).hint("rebalance", "load_batch")
-    (fact.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_batch").parquet(f"{warehouse_dir}/fact_book_sales"))
+    fact_path = f"{warehouse_dir}/fact_book_sales"
+    # A first load has nothing to keep, so it skips the per-partition staging
+    # and renames that dynamic overwrite needs to replace only its batches.
+    mode = "dynamic" if _path_exists(spark, fact_path) else "static"
+    (fact.write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy("load_batch").parquet(fact_path))
     _assert_fact_counts(spark, staging, warehouse_dir)
     return True
 
