@@ -1,13 +1,10 @@
 """Connected components of page urls linked through shared product keys.
 
 The graph is bipartite: page urls (query string removed) on one side,
-product keys (``load_dim_product``'s six attributes) on the other, one edge
-per distinct (url, product) pair.  Labels propagate as the smallest page url
-reachable: each round gives every product the minimum label of its urls and
-every url the minimum label of its products, until no label changes.  A
-round is two partial aggregates and two joins over the distinct edges; the
-label tables are checkpointed each round so the plan does not grow with the
-number of rounds.  Rounds needed are bounded by the component diameter.
+product keys (``load_dim_product``'s six attributes) on the other.  Each
+product links its urls to the smallest of them, so the links between urls
+are as many as the distinct (url, product) pairs.  The components are then
+found in a few rounds, however long the chains of links are.
 """
 
 from __future__ import annotations
@@ -17,9 +14,7 @@ from pyspark.sql import functions as F
 
 from tomeflow.functions.keys import surrogate_key
 from tomeflow.operators import warehouse as wh
-from tomeflow.session import checkpoint_root
-
-MAX_ROUNDS = 1000
+from tomeflow.operators.components import connected_components
 
 
 def page_url(c: str = "url"):
@@ -27,24 +22,17 @@ def page_url(c: str = "url"):
 
 
 def product_url_clusters(staging: DataFrame) -> DataFrame:
-    checkpoint_root(staging.sparkSession)
     urls = staging.select(page_url().alias("page_url")).where(F.col("page_url").isNotNull()).distinct()
     edges = (staging.where(F.col("title").isNotNull() & F.col("url").isNotNull())
              .select(page_url().alias("page_url"), surrogate_key(*wh.product_parts()).alias("pkey"))
-             .distinct()).checkpoint(eager=True)
-    labels = urls.select("page_url", F.col("page_url").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        plabel = edges.join(labels, "page_url").groupBy("pkey").agg(F.min("label").alias("plabel"))
-        pulled = edges.join(plabel, "pkey").groupBy("page_url").agg(F.min("plabel").alias("cand"))
-        updated = (labels.join(pulled, "page_url", "left")
-                   .select("page_url", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                           (F.col("cand") < F.col("label")).alias("_changed"))).checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count() > 0
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+             .distinct())
+    hubs = edges.groupBy("pkey").agg(F.min("page_url").alias("hub"))
+    found = connected_components(edges.join(hubs, "pkey").select("page_url", "hub"))
+    labels = (urls.join(found, urls["page_url"] == found["node"], "left")
+              .select("page_url", F.coalesce("component", "page_url").alias("label")))
     url_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_urls"))
-    prod_counts = (edges.join(labels, "page_url").select("label", "pkey").distinct()
+    # A product's urls all lie in one cluster, so its hub places it.
+    prod_counts = (hubs.join(labels, hubs["hub"] == labels["page_url"])
                    .groupBy("label").agg(F.count(F.lit(1)).alias("cluster_products")))
     return (labels.join(url_counts, "label").join(prod_counts, "label", "left")
             .select("page_url", F.col("label").alias("cluster_id"), "cluster_urls",

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job: AQE re-plans joins and coalesces
 # partitions from runtime statistics, splits skewed join partitions, and the
@@ -88,3 +88,19 @@ def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     tune(spark)
     return f"{checkpoint_root(spark)}/tomeflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return the table read back from it.
+
+    This cuts the lineage: later steps, and retries after a lost executor,
+    read the files instead of repeating the work before them.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_stored(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``store`` wrote in this run and that nothing reads any more."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
