@@ -27,33 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomeflow.llm.words import hash_words, join_hashes, lists, mix, pieces
+from tomeflow.llm.words import gram_loads, hash_words, join_hashes, lists, mix, pieces, word_weights
 from tomeflow.operators.components import connected_components
 from tomeflow.session import fresh_work_dir, store
 
-BUCKETS = 1 << 16       # word counts are kept in so many hashed buckets
 TILE_BYTES = 16 << 20   # signatures or arrays in one block of a tile
 
 
-def word_weights(docs: DataFrame, text: str) -> np.ndarray:
-    """Rarity class of every word bucket: the bits of its count over all documents (64 KB)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for piece in pieces(batch.column(0)):
-                words = hash_words(piece.data, piece.offsets, lower=True).hashes
-                total += np.bincount((words % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["bucket", "n"])
-
-    counts = (docs.select(F.col(text)).mapInArrow(count, "bucket int, n long")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
-    weights = np.zeros(BUCKETS, np.uint8)
-    weights[counts["bucket"]] = np.ceil(np.log2(counts["n"].to_numpy(dtype=float) + 1))
-    return weights
-
-
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int, weights: np.ndarray) -> list[np.ndarray]:
     """Sorted distinct n-gram keys of each document: 8 bits of word counts, 56 of a hash.
 
@@ -61,10 +41,8 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int, weights: np.ndarra
     """
     words = hash_words(data, offsets, lower=True)
     grams, whole = words.windows(n)
-    load = weights[(words.hashes % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
     if len(grams):
-        total = np.lib.stride_tricks.sliding_window_view(load, n).sum(axis=1, dtype=np.uint64)
-        keys = (np.minimum(total, np.uint64(127)) << np.uint64(56)) | (grams >> np.uint64(8))
+        keys = (gram_loads(words, n, weights) << np.uint64(56)) | (grams >> np.uint64(8))
     out = []
     for lo, hi in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
         if hi - lo >= n:

@@ -14,8 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 20  # documents are gathered up to about this many bytes
+BUCKETS = 1 << 16      # word counts are kept in so many hashed buckets
 
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _code = np.arange(256)
@@ -118,3 +121,28 @@ def lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Arra
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def word_weights(docs: DataFrame, text: str, separators: np.ndarray = WHITE_SPACE) -> np.ndarray:
+    """Rarity class of every word bucket: the bits of its count over all documents (64 KB)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for piece in pieces(batch.column(0)):
+                words = hash_words(piece.data, piece.offsets, True, separators).hashes
+                total += np.bincount((words % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["bucket", "n"])
+
+    counts = (docs.select(F.col(text)).mapInArrow(count, "bucket int, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    weights = np.zeros(BUCKETS, np.uint8)
+    weights[counts["bucket"]] = np.ceil(np.log2(counts["n"].to_numpy(dtype=float) + 1))
+    return weights
+
+
+def gram_loads(words: Words, n: int, weights: np.ndarray) -> np.ndarray:
+    """How common the words of each n-gram are: their rarity classes summed, 127 at most."""
+    load = weights[(words.hashes % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
+    return np.minimum(np.lib.stride_tricks.sliding_window_view(load, n).sum(axis=1, dtype=np.uint64), np.uint64(127))
