@@ -48,10 +48,10 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int, weights: np.ndarra
         if hi - lo >= n:
             out.append(np.unique(keys[lo:hi - n + 1]))
         elif hi > lo:
-            short = words.hashes[lo]
-            for other in words.hashes[lo + 1:hi]:
-                short = join_hashes(short, other)
-            out.append(mix(np.array([short])) >> np.uint64(8))
+            short = words.hashes[lo:lo + 1]
+            for k in range(lo + 1, hi):
+                short = join_hashes(short, words.hashes[k:k + 1])
+            out.append(mix(short) >> np.uint64(8))
         else:
             out.append(np.zeros(0, np.uint64))
     return out
