@@ -214,7 +214,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     # Tiles: array heads that classes share, by size band and the one below it.
     heads = (profiles.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
              .select("id", "size", "band", F.explode("head").alias("gram")))
-    shared = heads.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram")
+    # Stored, so that the join has plain shuffles on both sides and Spark can split a common n-gram's rows.
+    shared = store(heads.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram"),
+                   f"{folder}/shared")
     tiled = (heads.join(shared, "gram")
              .select("id", "gram", "size", F.explode(F.expr("array(band, band + 1)")).alias("tile"), "band"))
     tiles = (tiled.groupBy("gram", "tile")

@@ -50,9 +50,13 @@ def chosen_pieces(words: Words, length: int, window: int) -> tuple[np.ndarray, n
     return np.where(fits, sliding(np.minimum, hashes, window - length + 1), 0), hashes
 
 
-def repeated(rows: DataFrame, key: str, earlier: bool = False) -> DataFrame:
-    """Rows whose key stands in several documents, or with ``earlier`` in one with a smaller id."""
-    spans = rows.groupBy(key).agg(F.min("id").alias("_low"), F.max("id").alias("_high")).where("_low < _high")
+def repeated(rows: DataFrame, key: str, path: str, earlier: bool = False) -> DataFrame:
+    """Rows whose key stands in several documents, or with ``earlier`` in one with a smaller id.
+
+    The repeated keys are stored under ``path`` first: the join then has plain shuffles on
+    both sides, and Spark can split the rows of a key that many documents have.
+    """
+    spans = store(rows.groupBy(key).agg(F.min("id").alias("_low"), F.max("id").alias("_high")).where("_low < _high"), path)
     return rows.join(spans, key).where(F.col("id") > F.col("_low") if earlier else F.lit(True)).drop("_low", "_high")
 
 
@@ -101,7 +105,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     firsts = seen.groupBy("digest").agg(F.min("id").alias("original"))
     anchors = (seen.join(firsts.select(F.col("original").alias("id")), "id", "left_semi")
                .select("id", F.explode(F.array_distinct("anchors")).alias("key")))
-    marked = repeated(anchors, "key").groupBy("id").agg(F.collect_list("key").alias("keys"))
+    marked = repeated(anchors, "key", f"{folder}/keys").groupBy("id").agg(F.collect_list("key").alias("keys"))
 
     def window_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +143,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
                          pa.array(hashes[np.repeat(words.first[:-1], count) + at].astype(np.int64))], ["id", "start", "key"])
 
         rows = left.mapInArrow(extend, "id long, start int, key long")
-        again = repeated(rows, "key", earlier=length == window).groupBy("id").agg(F.collect_list("start").alias("starts"))
+        again = repeated(rows, "key", f"{folder}/keys-{length}", earlier=length == window).groupBy("id").agg(F.collect_list("start").alias("starts"))
         left = store(left.drop("starts").join(again, "id").select("id", "text", "starts"), f"{folder}/{length}")
         drop_stored(docs.sparkSession, path)
         path = f"{folder}/{length}"
