@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LETTERS = 64      # 0: no letter; 1 to 26: a to z; all other letters share the rest by their code
-PIECE_CHARS = 1 << 19
 UNKNOWN = "und"
 
 
@@ -29,11 +28,11 @@ def letter_classes() -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def triple_vectors(dimensions: int) -> np.ndarray:
-    """Vectors of all triples of letter classes, int8."""
+def letter_vectors(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of all pairs of letter classes, shifted by their places, and of single ones."""
     letters = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (LETTERS, dimensions))
     pairs = np.roll(letters, 2, axis=1)[:, None] * np.roll(letters, 1, axis=1)[None]
-    return (pairs[:, :, None] * letters).reshape(-1, dimensions)
+    return pairs.reshape(-1, dimensions), letters
 
 
 def triples(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -47,9 +46,10 @@ def triples(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bundled(kinds: np.ndarray, times: np.ndarray, dimensions: int) -> np.ndarray:
-    table, total = triple_vectors(dimensions), np.zeros(dimensions)
+    (pairs, letters), total = letter_vectors(dimensions), np.zeros(dimensions)
     for lo in range(0, len(kinds), 4096):
-        total += times[lo:lo + 4096].astype(np.float32) @ table[kinds[lo:lo + 4096]].astype(np.float32)
+        some = kinds[lo:lo + 4096]
+        total += times[lo:lo + 4096].astype(np.float32) @ (pairs[some // LETTERS] * letters[some % LETTERS]).astype(np.float32)
     return total
 
 

@@ -221,8 +221,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
              .select("id", "gram", "size", F.explode(F.expr("array(band, band + 1)")).alias("tile"), "band"))
     tiles = (tiled.groupBy("gram", "tile")
              .agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("band").alias("top"), F.count("id").alias("n"),
-                  F.sum("size").alias("total"))
+                  F.sum("size").alias("total"), F.bit_xor(F.xxhash64("id")).alias("m1"), F.bit_xor(F.xxhash64("id", "id")).alias("m2"))
              .where("a < b and top = tile")
+             # Copies share many n-grams; of tiles with the same members one is enough.
+             .groupBy("tile", "n", "total", "m1", "m2").agg(F.min("gram").alias("gram"))
              .select("gram", "tile", F.ceil(F.greatest(F.col("total") / (2 * TILE_BYTES), F.col("n") / 4096)).alias("blocks")))
     placed = in_cells(tiled.select("id", "gram", "tile"), tiles, ["gram", "tile"], "id").select("id", "cell")
     loose = links_by_cell(placed.join(profiles.select("id", "size", "bits"), "id"),
