@@ -23,8 +23,8 @@ UNKNOWN = "und"
 
 @lru_cache(maxsize=1)
 def letter_classes() -> np.ndarray:
-    return np.array([0 if not chr(c).isalpha() else c - 96 if 97 <= c <= 122 else 27 + c % (LETTERS - 27)
-                     for c in range(0x110000)], np.uint8)
+    return np.fromiter((0 if not chr(c).isalpha() else c - 96 if 97 <= c <= 122 else 27 + c % (LETTERS - 27)
+                        for c in range(0x110000)), np.uint8)
 
 
 @lru_cache(maxsize=1)

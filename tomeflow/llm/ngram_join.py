@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tomeflow.llm.words import gram_loads, hash_words, join_hashes, lists, mix, pieces, word_weights
 from tomeflow.operators.components import connected_components
-from tomeflow.session import fresh_work_dir, store
+from tomeflow.session import drop_stored, fresh_work_dir, store
 
 TILE_BYTES = 16 << 20   # signatures or arrays in one block of a tile
 
@@ -213,11 +213,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
 
     # Tiles: array heads that classes share, by size band and the one below it.
     heads = (profiles.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
-             .select("id", "size", "band", F.explode("head").alias("gram")))
+             .select("id", F.explode("head").alias("gram")))
     # Stored, so that the join has plain shuffles on both sides and Spark can split a common n-gram's rows.
     shared = store(heads.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("gram"),
                    f"{folder}/shared")
-    tiled = (heads.join(shared, "gram")
+    tiled = (heads.join(shared, "gram").join(profiles.select("id", "size", "band"), "id")
              .select("id", "gram", "size", F.explode(F.expr("array(band, band + 1)")).alias("tile"), "band"))
     tiles = (tiled.groupBy("gram", "tile")
              .agg(F.min("id").alias("a"), F.max("id").alias("b"), F.max("band").alias("top"), F.count("id").alias("n"),
@@ -230,6 +230,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     loose = links_by_cell(placed.join(profiles.select("id", "size", "bits"), "id"),
                           lambda t: bound_links(t["size"].to_numpy(), t["bits"].to_pylist(), percent))
     groups = store(connected_components(loose), f"{folder}/groups").withColumnRenamed("node", "id")
+    # Heads and signatures have done their work; what stays of the profiles is small.
+    profiles = store(profiles.select("id", *same), f"{folder}/sizes")
+    classes = profiles.where("size > 0").groupBy(*same).agg(F.min("id").alias("class"))
+    drop_stored(docs.sparkSession, f"{folder}/profiles")
 
     # Groups: the arrays themselves, for the classes that the bounds left together.
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space in the pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6  # types of pieces in a model file
 UNIGRAM, BPE = 1, 2
-BATCH_CHARS = 1 << 19
-KNOWN_WORDS = 300_000  # words remembered before a worker starts anew
+BATCH_CHARS = 1 << 17
+KNOWN_WORDS = 150_000  # words remembered before a worker starts anew
 
 
 def read_model(model: bytes):
