@@ -62,7 +62,7 @@ def product_scd2(staging: DataFrame) -> DataFrame:
     the per-key window then sorts a number of rows bounded by the days
     covered, however many observations the key has.
     """
-    rest = [c for c in staging.columns if c not in ("time_collect", "url", "load_batch", "row_ref")]
+    rest = [c for c in staging.columns if c not in ("time_collect", "url", "load_batch", "source_file", "row_index")]
     obs = staging.where(F.col("time_collect").isNotNull()).select(
         url_slug_segment("url").alias("product_key"), F.to_date("time_collect").alias("day"),
         F.struct("time_collect", "url", *rest).alias("o"))
@@ -119,22 +119,20 @@ def natural_keys(staging: DataFrame) -> DataFrame:
     return out.dropDuplicates(["kind", "source_value"])
 
 
-def dimension_rollups(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Distinct products, units and mean rating per author, publisher and supplier."""
-    out = None
-    for kind in ("author", "publisher", "supplier"):
-        id_col, name_col = wh.PARTY_COLUMNS[kind]
-        stats = fact.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
-            F.count_distinct("product_id").alias("book_count"),
-            F.sum("sold_count_numeric").cast("bigint").alias("total_sold"),
-            F.try_divide(F.sum("rating").cast("double"), F.count("rating")).alias("avg_rating"))
-        rows = dims[f"dim_{kind}"].join(stats, id_col, "left").select(
-            F.lit(kind).alias("kind"), F.col(name_col).alias("name"),
-            F.coalesce("book_count", F.lit(0)).cast("bigint").alias("book_count"),
-            (F.col("total_sold") if kind == "author" else F.lit(None).cast("bigint")).alias("total_sold"),
-            (F.col("avg_rating") if kind != "supplier" else F.lit(None).cast("double")).alias("avg_rating"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+def dimension_rollups(staging: DataFrame) -> DataFrame:
+    """Distinct products, units and mean rating per author, publisher and supplier.
+
+    Every name comes from an observation, so the three dimensions are grouped in
+    one pass over them.
+    """
+    named = F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), wh.party_name(kind).alias("name"))
+                                for kind in ("author", "publisher", "supplier"))))
+    rows = staging.select(named.alias("_d"), wh.product_id().alias("product_id"), "sold_count_numeric", "rating")
+    stats = rows.where(F.col("_d.name").isNotNull()).groupBy("_d.kind", "_d.name").agg(
+        F.count_distinct("product_id").alias("book_count"), F.sum("sold_count_numeric").cast("bigint").alias("units"),
+        F.try_divide(F.sum("rating").cast("double"), F.count("rating")).alias("mean_rating"))
+    return stats.select("kind", "name", "book_count", F.when(F.col("kind") == "author", F.col("units")).alias("total_sold"),
+                        F.when(F.col("kind") != "supplier", F.col("mean_rating")).alias("avg_rating"))
 
 
 def _trimmed_levels() -> list[Column]:

@@ -8,9 +8,11 @@ per-partition top-k followed by a merge of k rows per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tomeflow.functions.ranking import positions
+
 UNKNOWN_CATEGORY = "Không phân loại"   # label for a mart row without category
 UNKNOWN_AUTHOR = "Không xác định"      # label for a mart row without author
 
@@ -247,7 +249,8 @@ def price_segments(extract: DataFrame) -> DataFrame:
 def revenue_share(mart: DataFrame) -> DataFrame:
     """Revenue and share of the total per category_2 and per author_name.
 
-    The grand total is a one-row aggregate broadcast to the grouped rows.
+    The grand total is a one-row aggregate broadcast to the grouped rows; ranks
+    come from a distributed sort, as there may be many authors.
     """
     total = mart.agg(F.sum("total_revenue").alias("grand"))
     parts = []
@@ -255,11 +258,10 @@ def revenue_share(mart: DataFrame) -> DataFrame:
         g = mart.groupBy(F.col(col).alias("value")).agg(money_sum("total_revenue").alias("revenue"))
         parts.append(g.withColumn("dimension", F.lit(dim)))
     groups = parts[0].unionByName(parts[1])
-    w = Window.partitionBy("dimension").orderBy(F.col("revenue").desc_nulls_last(), F.col("value").asc_nulls_last())
     share = F.when(F.col("grand") != 0, F.col("revenue").cast("double") / F.col("grand").cast("double"))
-    return (groups.crossJoin(F.broadcast(total))
-            .select("dimension", "value", "revenue", share.alias("share"),
-                    F.row_number().over(w).alias("rank")))
+    order = [F.col("revenue").desc_nulls_last(), F.col("value").asc_nulls_last()]
+    ranked = positions(groups.crossJoin(F.broadcast(total)), order, "rank", group="dimension")
+    return ranked.select("dimension", "value", "revenue", share.alias("share"), F.col("rank").cast("int"))
 
 
 def pearson(x: str, y: str) -> Column:

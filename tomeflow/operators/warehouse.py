@@ -142,18 +142,21 @@ def load_date_dimension(staging: DataFrame, existing: DataFrame | None) -> DataF
 
 # ---------------------------------------------------------------- fact
 
-def fact_rows(staging: DataFrame, row_ref: str = "row_ref") -> DataFrame:
+ROW_BITS = 40  # rows that one source file may hold, as a power of two
+
+
+def fact_rows(staging: DataFrame) -> DataFrame:
     """One fact row per staging row, repeats included.
 
-    fact_id hashes the load batch with a reference to the source row (file
-    and row index, see ``sources.staging.read_staging``), so exact copies of
-    a record still get distinct ids without grouping the copies together.
-    Without that column a per-job row number is used, which is unique
+    fact_id puts the stored number of the source file before the row's index in
+    it, so it is unique however many rows there are, and the same in every load.
+    Without these columns a per-job row number is used, which is unique
     within the load.
     """
-    ref = F.col(row_ref) if row_ref in staging.columns else F.monotonically_increasing_id()
+    stored = {"file_no", "row_index"} <= set(staging.columns)
+    fact_id = F.shiftleft("file_no", ROW_BITS) + F.col("row_index") if stored else F.monotonically_increasing_id()
     return staging.select(
-        surrogate_key(F.col("load_batch"), ref).alias("fact_id"),
+        fact_id.alias("fact_id"),
         product_id().alias("product_id"),
         party_id("author").alias("author_id"),
         party_id("publisher").alias("publisher_id"),

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tomeflow.operators import clusters, crawl, design, quality
+from tomeflow.operators import clusters, crawl, design, marts, quality
 from tomeflow.plans import warehouse as plan
-from tomeflow.plans.warehouse_jobs import staged_star
 from tomeflow.session import fresh_work_dir, tune
 from tomeflow.sources.staging import read_staging
 from tomeflow.sources.tables import read_table, table_path
@@ -46,8 +45,7 @@ def natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = staged_star(tune(spark), data_dir)
-    return design.dimension_rollups(star.fact, star.dims())
+    return design.dimension_rollups(_staging(spark, data_dir))
 
 
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +91,7 @@ def crawl_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    star = staged_star(tune(spark), data_dir)
-    from tomeflow.operators.marts import discount_performance as perf
-    return perf(star.fact, star.dim_date)
+    return marts.discount_performance(_staging(spark, data_dir))
 
 
 def product_url_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def pages_to_staging(spark: SparkSession, pages: DataFrame, staging_path: str,
 
 def extract_product_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(tune(spark), data_dir, "book_pages")
-    return product_raw_fields(pages)
+    return product_raw_fields(pages).drop("fetched_at")
 
 
 def discover_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:

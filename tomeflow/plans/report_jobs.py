@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tomeflow.operators import catalog, reports
+from tomeflow.operators import catalog, marts, reports
 from tomeflow.plans.warehouse_jobs import staged_sales_mart
-from tomeflow.session import tune
+from tomeflow.session import fresh_work_dir, store, tune
 from tomeflow.sources.staging import read_staging
 from tomeflow.sources.tables import table_path
 
@@ -20,6 +20,11 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_sales_mart(tune(spark), data_dir)
 
 
+def _stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart written once, for reports that read it several times."""
+    return store(_mart(spark, data_dir), fresh_work_dir(spark, "sales_mart"))
+
+
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_staging(tune(spark), table_path(data_dir, "staging_books"))
 
@@ -55,7 +60,7 @@ def month_of_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rating_histogram(_mart(spark, data_dir), bins=20)
+    return reports.rating_histogram(_stored_mart(spark, data_dir), bins=20)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +68,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_revenue_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_revenue_grid(_mart(spark, data_dir), bins=10)
+    return reports.sales_revenue_grid(_stored_mart(spark, data_dir), bins=10)
 
 
 def top_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.bi_measures(_mart(spark, data_dir))
+    return reports.bi_measures(_stored_mart(spark, data_dir))
 
 
 def category_period_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +108,11 @@ def price_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_share(_mart(spark, data_dir))
+    return reports.revenue_share(_stored_mart(spark, data_dir))
 
 
 def rating_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rating_insights(_mart(spark, data_dir))
+    return reports.rating_insights(_stored_mart(spark, data_dir))
 
 
 def slice_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +157,10 @@ def avg_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.avg_price_by_category(_staging(spark, data_dir))
 
 
+def author_monthly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.author_monthly_rank(_staging(spark, data_dir))
+
+
 def discount_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.discount_sales_correlation(_staging(spark, data_dir))
 

@@ -20,14 +20,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tomeflow.operators import marts, warehouse as wh
 from tomeflow.schemas import (DATE_PART_FIELDS, DIM_AUTHOR_SCHEMA, DIM_CATEGORY_SCHEMA,
                               DIM_DATE_SCHEMA, DIM_PRODUCT_SCHEMA, DIM_PUBLISHER_SCHEMA,
-                              DIM_SUPPLIER_SCHEMA, FACT_SCHEMA)
+                              DIM_SUPPLIER_SCHEMA, FACT_SCHEMA, SALES_MART_SCHEMA, TOP10_SCHEMA)
+from tomeflow.session import path_exists
 from tomeflow.sources.staging import read_staging
 
 DIM_SCHEMAS = {
@@ -52,42 +53,10 @@ class Star:
         return {n: getattr(self, n) for n in DIM_SCHEMAS}
 
 
-# ---------------------------------------------------------------- lazy star
-
-def star_from_staging(staging: DataFrame) -> Star:
-    """The star schema of a staging table loaded once into an empty warehouse,
-    as lazy DataFrames (nothing is written)."""
-    return Star(
-        dim_author=wh.party_dimension_rows(staging, "author"),
-        dim_publisher=wh.party_dimension_rows(staging, "publisher"),
-        dim_supplier=wh.party_dimension_rows(staging, "supplier"),
-        dim_category=wh.category_dimension_rows(staging),
-        dim_product=wh.product_dimension_rows(staging),
-        dim_date=wh.date_dimension_rows(staging),
-        fact=wh.fact_rows(staging),
-    )
-
-
-def sales_mart_of(star: Star) -> DataFrame:
-    return marts.sales_mart(star.fact, star.dim_date, star.dim_category,
-                            star.dim_product, star.dim_author)
-
-
-def top_10_of(star: Star) -> DataFrame:
-    return marts.top_10_monthly(star.fact, star.dim_date, star.dim_product)
-
-
 # ---------------------------------------------------------------- stored star
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(schema).parquet(path)
 
@@ -99,7 +68,7 @@ def add_missing_date_parts(spark: SparkSession, path: str) -> None:
     the parts are derived from ``time_collect`` and the table is rewritten
     to a new location that then replaces the old one.
     """
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return
     present = set(spark.read.parquet(path).columns)
     if all(n in present for n, _ in DATE_PART_FIELDS):
@@ -127,46 +96,80 @@ def loaded_batches(spark: SparkSession, warehouse_dir: str) -> DataFrame | None:
     return None if fact is None else fact.select("load_batch").distinct()
 
 
-def load_batches(spark: SparkSession, staging: DataFrame, warehouse_dir: str,
-                 only_new: bool = True, dimensions_only: bool = False) -> bool:
+LOADERS = {
+    "dim_author": lambda s, e: wh.load_party_dimension(s, e, "author"),
+    "dim_publisher": lambda s, e: wh.load_party_dimension(s, e, "publisher"),
+    "dim_supplier": lambda s, e: wh.load_party_dimension(s, e, "supplier"),
+    "dim_category": wh.load_category_dimension,
+    "dim_product": wh.load_product_dimension,
+    "dim_date": wh.load_date_dimension,
+}
+
+
+def create_tables(spark: SparkSession, location: str, schemas: dict[str, T.StructType]) -> list[str]:
+    """Create each table that is absent, with its columns and no rows; returns the new ones' names."""
+    absent = [n for n in schemas if not path_exists(spark, f"{location}/{n}")]
+    for name in absent:
+        spark.createDataFrame([], schemas[name]).write.parquet(f"{location}/{name}")
+    return absent
+
+
+def load_dimension(spark: SparkSession, staging: DataFrame, warehouse_dir: str, name: str) -> None:
+    """Append one dimension's new rows.  Ids are hashes of the keys; should two
+    keys ever share one, the load fails instead of merging them."""
+    path, schema = f"{warehouse_dir}/{name}", DIM_SCHEMAS[name]
+    create_tables(spark, warehouse_dir, {name: schema})
+    existing = spark.read.schema(schema).parquet(path)
+    LOADERS[name](staging, existing).select(*schema.fieldNames()).write.mode("append").parquet(path)
+    id_column = schema.fieldNames()[0]
+    clash = spark.read.schema(schema).parquet(path).groupBy(id_column).count().where("count > 1").limit(5).collect()
+    if clash:
+        raise ValueError(f"{name}: several keys share an id: {clash}")
+
+
+def number_files(spark: SparkSession, staging: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Add ``file_no`` to staging rows: the number under which the warehouse keeps their source file.
+
+    Numbers are given once and stored, so a row has the same one in every later load.
+    """
+    path = f"{warehouse_dir}/source_files"
+    schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("file_no", T.LongType())])
+    create_tables(spark, warehouse_dir, {"source_files": schema})
+    known = spark.read.schema(schema).parquet(path)
+    last = known.agg(F.max("file_no")).first()[0] or 0
+    new = staging.select("source_file").distinct().join(known, "source_file", "left_anti")
+    # One row per file, not per record, so a plain row number will do.
+    numbered = new.select("source_file", (F.row_number().over(Window.orderBy("source_file")) + last).cast("long").alias("file_no"))
+    numbered.write.mode("append").parquet(path)
+    return staging.join(spark.read.schema(schema).parquet(path), "source_file")
+
+
+def load_batches(spark: SparkSession, staging: DataFrame, warehouse_dir: str, only_new: bool = True) -> bool:
     """Load staging batches into the warehouse; return whether anything was loaded.
 
     ``only_new`` skips batches already present in the fact table, so a second
     run is a no-op; with ``only_new=False`` every batch of ``staging`` is
     reloaded (dimension appends are still insert-only, fact partitions are
-    replaced).
+    replaced).  Absent tables are created, so they can be read after a load of nothing.
     """
     add_missing_date_parts(spark, f"{warehouse_dir}/dim_date")
     if only_new:
         done = loaded_batches(spark, warehouse_dir)
         if done is not None:
             staging = staging.join(F.broadcast(done), "load_batch", "left_anti")
+    fact_path = f"{warehouse_dir}/fact_book_sales"
     if staging.isEmpty():
+        create_tables(spark, warehouse_dir, DIM_SCHEMAS | {"fact_book_sales": FACT_SCHEMA})
         return False
-
-    loaders = {
-        "dim_author": lambda s, e: wh.load_party_dimension(s, e, "author"),
-        "dim_publisher": lambda s, e: wh.load_party_dimension(s, e, "publisher"),
-        "dim_supplier": lambda s, e: wh.load_party_dimension(s, e, "supplier"),
-        "dim_category": wh.load_category_dimension,
-        "dim_product": wh.load_product_dimension,
-        "dim_date": wh.load_date_dimension,
-    }
-    for name, loader in loaders.items():
-        path = f"{warehouse_dir}/{name}"
-        existing = _read_or_none(spark, path, DIM_SCHEMAS[name])
-        new_rows = loader(staging, existing).select(*DIM_SCHEMAS[name].fieldNames())
-        new_rows.write.mode("append").parquet(path)
-    if dimensions_only:
-        return True
+    for name in DIM_SCHEMAS:
+        load_dimension(spark, staging, warehouse_dir, name)
 
     # Rebalancing by batch lets AQE split a huge batch and merge small ones
     # into well-sized files instead of one file per batch per task.
-    fact = wh.fact_rows(staging).hint("rebalance", "load_batch")
-    fact_path = f"{warehouse_dir}/fact_book_sales"
+    fact = wh.fact_rows(number_files(spark, staging, warehouse_dir)).hint("rebalance", "load_batch")
     # A first load has nothing to keep, so it skips the per-partition staging
     # and renames that dynamic overwrite needs to replace only its batches.
-    mode = "dynamic" if _path_exists(spark, fact_path) else "static"
+    mode = "dynamic" if path_exists(spark, fact_path) else "static"
     (fact.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("load_batch").parquet(fact_path))
     _assert_fact_counts(spark, staging, warehouse_dir)
@@ -205,8 +208,9 @@ def touched_months(staging: DataFrame) -> list[tuple[int, int]]:
 
 
 def write_marts(spark: SparkSession, warehouse_dir: str,
-                months: list[tuple[int, int]] | None = None) -> None:
-    """Rebuild ``sales_mart`` and ``top_10_monthly``.
+                months: list[tuple[int, int]] | None = None,
+                names: tuple[str, ...] = ("sales_mart", "top_10_monthly")) -> None:
+    """Rebuild ``sales_mart`` and ``top_10_monthly``, or those of them in ``names``.
 
     With ``months=None`` both tables are fully replaced; otherwise only the
     listed month partitions are recomputed (from all facts of those months)
@@ -219,16 +223,16 @@ def write_marts(spark: SparkSession, warehouse_dir: str,
             return
         wanted = spark.createDataFrame(months, "collect_year int, collect_month int")
         dim_date = dim_date.join(F.broadcast(wanted), ["collect_year", "collect_month"], "left_semi")
-    mart = marts.sales_mart(star.fact, dim_date, star.dim_category, star.dim_product, star.dim_author)
-    top = marts.top_10_monthly(star.fact, dim_date, star.dim_product)
-    _write_month_partitioned(mart, f"{warehouse_dir}/sales_mart", months is None)
-    _write_month_partitioned(top, f"{warehouse_dir}/top_10_monthly", months is None)
+    tables = {"sales_mart": lambda: marts.sales_mart(star.fact, dim_date, star.dim_category, star.dim_product, star.dim_author),
+              "top_10_monthly": lambda: marts.top_10_monthly(star.fact, dim_date, star.dim_product)}
+    for name in names:
+        _write_month_partitioned(tables[name](), f"{warehouse_dir}/{name}", months is None)
 
 
 def read_mart(spark: SparkSession, warehouse_dir: str, name: str = "sales_mart") -> DataFrame:
-    from tomeflow.schemas import SALES_MART_COLUMNS, TOP10_COLUMNS
-    cols = SALES_MART_COLUMNS if name == "sales_mart" else TOP10_COLUMNS
-    return spark.read.parquet(f"{warehouse_dir}/{name}").select(*cols)
+    """A stored mart; its schema is given, as an empty one has no file to take it from."""
+    schema = SALES_MART_SCHEMA if name == "sales_mart" else TOP10_SCHEMA
+    return spark.read.schema(schema).parquet(f"{warehouse_dir}/{name}").select(*schema.fieldNames())
 
 
 def refresh_warehouse(spark: SparkSession, staging: DataFrame, warehouse_dir: str) -> bool:
@@ -240,7 +244,7 @@ def refresh_warehouse(spark: SparkSession, staging: DataFrame, warehouse_dir: st
     months = touched_months(new)
     if not load_batches(spark, new, warehouse_dir, only_new=False):
         return False
-    first_build = not _path_exists(spark, f"{warehouse_dir}/sales_mart")
+    first_build = not path_exists(spark, f"{warehouse_dir}/sales_mart")
     write_marts(spark, warehouse_dir, None if first_build else months)
     return True
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tomeflow.operators import marts
 from tomeflow.plans import warehouse as plan
-from tomeflow.schemas import DIM_DATE_SCHEMA, FACT_SCHEMA
+from tomeflow.schemas import FACT_SCHEMA
 from tomeflow.session import fresh_work_dir
 from tomeflow.sources.staging import read_staging
 from tomeflow.sources.tables import table_path
@@ -21,7 +22,7 @@ def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     wh_dir = fresh_work_dir(spark, "warehouse")
-    plan.load_batches(spark, _staging(spark, data_dir), wh_dir, dimensions_only=True)
+    plan.load_dimension(spark, _staging(spark, data_dir), wh_dir, name)
     return spark.read.schema(plan.DIM_SCHEMAS[name]).parquet(f"{wh_dir}/{name}")
 
 
@@ -62,33 +63,25 @@ def warehouse_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(f"{wh_dir}/fact_book_sales")
 
 
-def _with_marts(spark: SparkSession, data_dir: str) -> str:
+def _with_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     wh_dir = fresh_work_dir(spark, "warehouse")
-    plan.build_warehouse(spark, table_path(data_dir, "staging_books"), wh_dir)
-    return wh_dir
+    plan.load_batches(spark, _staging(spark, data_dir), wh_dir)
+    plan.write_marts(spark, wh_dir, names=(name,))
+    return plan.read_mart(spark, wh_dir, name)
 
 
 def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full warehouse build; return the stored monthly sales mart."""
-    return plan.read_mart(spark, _with_marts(spark, data_dir), "sales_mart")
+    return _with_mart(spark, data_dir, "sales_mart")
 
 
 def build_top_10_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full warehouse build; return the stored monthly top-10 table."""
-    return plan.read_mart(spark, _with_marts(spark, data_dir), "top_10_monthly")
-
-
-def staged_star(spark: SparkSession, data_dir: str) -> plan.Star:
-    """Star schema of the whole staging table as lazy DataFrames."""
-    return plan.star_from_staging(_staging(spark, data_dir))
+    return _with_mart(spark, data_dir, "top_10_monthly")
 
 
 def staged_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales mart of the whole staging table, computed lazily without
     writing the warehouse; reports build on it."""
-    return plan.sales_mart_of(staged_star(spark, data_dir))
-
+    return marts.staged_sales_mart(read_staging(spark, table_path(data_dir, "staging_books")))
 
-__all__ = ["load_dim_author", "load_dim_publisher", "load_dim_supplier", "load_dim_category",
-           "load_dim_product", "load_dim_date", "warehouse_etl", "build_sales_mart",
-           "build_top_10_monthly", "staged_star", "staged_sales_mart", "DIM_DATE_SCHEMA"]

@@ -106,7 +106,6 @@ DIM_CATEGORY_SCHEMA = struct(("category_id", L), ("category_1", S), ("category_2
 DIM_PRODUCT_SCHEMA = struct(
     ("product_id", L), ("title", S), ("language", S), ("page_count", I), ("weight", WEIGHT),
     ("dimensions", S), ("publish_year", I), ("url", S), ("url_img", S))
-DIM_DATE_BASE_SCHEMA = struct(("date_id", L), ("time_collect", TS))
 DATE_PART_FIELDS = [("collect_date", D), ("collect_year", I), ("collect_month", I),
                     ("collect_day", I), ("collect_hour", I)]
 DIM_DATE_SCHEMA = struct(("date_id", L), ("time_collect", TS), *DATE_PART_FIELDS)
@@ -117,10 +116,13 @@ FACT_SCHEMA = struct(
     ("rating", RATING), ("rating_count", I), ("sold_count_numeric", I), ("load_batch", L))
 FACT_COLUMNS = FACT_SCHEMA.fieldNames()
 
-SALES_MART_COLUMNS = ["collect_year", "collect_month", "category_2", "product_id", "title",
-                      "author_id", "author_name", "total_sold", "total_revenue",
-                      "avg_rating", "record_count"]
-TOP10_COLUMNS = ["collect_year", "collect_month", "product_id", "title", "total_sold"]
+SALES_MART_SCHEMA = struct(
+    ("collect_year", I), ("collect_month", I), ("category_2", S), ("product_id", L), ("title", S),
+    ("author_id", L), ("author_name", S), ("total_sold", L), ("total_revenue", T.DecimalType(38, 2)),
+    ("avg_rating", T.DoubleType()), ("record_count", L))
+SALES_MART_COLUMNS = SALES_MART_SCHEMA.fieldNames()
+TOP10_SCHEMA = struct(("collect_year", I), ("collect_month", I), ("product_id", L), ("title", S), ("total_sold", L))
+TOP10_COLUMNS = TOP10_SCHEMA.fieldNames()
 
 # Product identity: six descriptive attributes, not the url.
 PRODUCT_KEY = ["title", "language", "page_count", "weight", "dimensions", "publish_year"]

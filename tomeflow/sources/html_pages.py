@@ -248,12 +248,9 @@ def _ship_by_value() -> None:
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound Python, so a table stored in fewer file splits
-    than there are cores is spread over all cores first."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "page_id")
-    return pages
+    """Parsing costs far more than moving a page, so pages are dealt out to all
+    cores instead of staying with the file split they came from."""
+    return pages.repartition("page_id")
 
 
 def extract_product_fields(pages: DataFrame) -> DataFrame:

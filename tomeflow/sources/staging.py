@@ -11,12 +11,11 @@ from tomeflow.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 def read_staging(spark: SparkSession, path: str, with_row_ref: bool = False) -> DataFrame:
     """Scan staging Parquet with its schema.
 
-    ``with_row_ref`` adds ``row_ref``: source file name and row index, a
-    stable identity for each stored row, copies included.
+    ``with_row_ref`` adds ``source_file`` and ``row_index``, a stable identity
+    for each stored row, copies included.
     """
     df = spark.read.schema(STAGING_SCHEMA).parquet(path)
     if with_row_ref:
-        name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1)
-        df = df.select(*STAGING_COLUMNS,
-                       F.concat_ws(":", name, F.col("_metadata.row_index").cast("string")).alias("row_ref"))
+        df = df.select(*STAGING_COLUMNS, F.col("_metadata.file_path").alias("source_file"),
+                       F.col("_metadata.row_index").alias("row_index"))
     return df
