@@ -23,7 +23,7 @@ SPACE = "▁"  # stands for a space in the pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6  # types of pieces in a model file
 UNIGRAM, BPE = 1, 2
 BATCH_CHARS = 1 << 17
-KNOWN_WORDS = 150_000  # words remembered before a worker starts anew
+KNOWN_WORDS = 250_000  # words remembered before a worker starts anew
 
 
 def read_model(model: bytes):
@@ -71,9 +71,10 @@ class SentencePieceCoder:
     """Encodes and decodes as the SentencePiece model does; each word is merged once."""
 
     def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
         from tokenizers import Regex, normalizers
 
-        self.model, proto = model, read_model(model)
+        self.library, proto = SentencePieceProcessor(model_proto=model), read_model(model)
         rules, self.tokenizer = proto.normalizer_spec, build_tokenizer(proto)
         steps = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
         if rules.remove_extra_whitespaces:
@@ -124,10 +125,10 @@ class SentencePieceCoder:
 
     def equals_library(self, texts: list[str]) -> list[bool]:
         """Whether the SentencePiece library itself gives the same ids, text by text."""
-        from sentencepiece import SentencePieceProcessor
-
+        if not texts:
+            return []
         ids, counts, _ = self.encode(texts)
-        other = SentencePieceProcessor(model_proto=self.model).encode(texts, num_threads=1)
+        other = self.library.encode(texts, num_threads=1)
         return [a.tolist() == b for a, b in zip(np.split(ids, np.cumsum(counts)[:-1]), other)]
 
 
@@ -166,7 +167,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", threads: int
         for batch in batches:
             out = []
             for run in runs([t or "" for t in batch]):
-                if not all(coder.equals_library(run[-seen % check_every::check_every] or [""])):
+                if not all(coder.equals_library(run[-seen % check_every::check_every])):
                     raise ValueError("the rebuilt tokenizer differs from the SentencePiece model")
                 seen += len(run)
                 ids, counts, same = coder.encode(run)
