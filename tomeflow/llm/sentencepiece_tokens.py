@@ -75,6 +75,7 @@ class SentencePieceCoder:
         from tokenizers import Regex, normalizers
 
         self.library, proto = SentencePieceProcessor(model_proto=model), read_model(model)
+        self.names = [p.piece for p in proto.pieces]
         rules, self.tokenizer = proto.normalizer_spec, build_tokenizer(proto)
         steps = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
         if rules.remove_extra_whitespaces:
@@ -92,11 +93,17 @@ class SentencePieceCoder:
 
     def learn(self, words: list[str]) -> None:
         """Merge new words, all in one multithreaded batch, and see whether they decode to themselves."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.replace(" ", SPACE) for w in words], add_special_tokens=False)]
-        back = self.tokenizer.decode_batch(found, skip_special_tokens=False)
+        marked = [w.replace(" ", SPACE) for w in words]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        # Most words are their pieces put together; only the others need the decoder.
+        exact = np.fromiter((SPACE not in w and "".join([self.names[i] for i in ids]) == m
+                             for w, m, ids in zip(words, marked, found)), bool)
+        rest = np.flatnonzero(~exact).tolist()
+        back = self.tokenizer.decode_batch([found[k] for k in rest], skip_special_tokens=False)
+        exact[rest] = [words[k] == text for k, text in zip(rest, back)]
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
         self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64)])
-        self.exact = np.concatenate([self.exact, np.fromiter(map(str.__eq__, words, back), bool)])
+        self.exact = np.concatenate([self.exact, exact])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids one after the other, how many each text has, and whether they decode to the text."""
