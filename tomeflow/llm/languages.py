@@ -101,6 +101,7 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text: s
                 score.append(float(min(1, max(0, near.max()))))
             yield pd.DataFrame({"lang_pred": best, "score": score})
 
-    found = F.pandas_udf(judge, "lang_pred string, score double")(F.col(text))
+    # Spark would run a deterministic function again for a filter on its result.
+    found = F.pandas_udf(judge, "lang_pred string, score double").asNondeterministic()(F.col(text))
     keep = [f"`{c}`" for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*keep, found.alias("_found")).select(*keep, "_found.lang_pred", "_found.score")

@@ -117,5 +117,6 @@ def score_quality(docs: DataFrame, net: Network, text: str = "text", threshold:
             yield pd.Series([probability(net, chunk_answers((t or "").encode(), pairs)) for t in batch], dtype="float64")
 
     keep = [f"`{c}`" for c in docs.columns if c not in ("score", "predicted")]
-    scored = docs.select(*keep, F.pandas_udf(judge, "double")(F.col(text)).alias("score"))
+    # Spark would run a deterministic function again for a filter on its result.
+    scored = docs.select(*keep, F.pandas_udf(judge, "double").asNondeterministic()(F.col(text)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

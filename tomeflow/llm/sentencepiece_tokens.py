@@ -181,7 +181,8 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", threads: int
                 out.append(pd.DataFrame({"token_ids": np.split(ids, np.cumsum(counts)[:-1]), "n_tokens": counts, "restored": same}))
             yield pd.concat(out) if out else pd.DataFrame({"token_ids": [], "n_tokens": [], "restored": []})
 
-    found = F.pandas_udf(encode, "token_ids array<int>, n_tokens int, restored boolean")(F.col(text))
+    # Spark would run a deterministic function again for a filter on its result.
+    found = F.pandas_udf(encode, "token_ids array<int>, n_tokens int, restored boolean").asNondeterministic()(F.col(text))
     quoted = [f"`{c}`" for c in keep]
     return docs.select(*quoted, found.alias("_found")).select(*quoted, "_found.*")
 
