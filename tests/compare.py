@@ -48,15 +48,17 @@ def sort_key(row):
     return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6)) for x in row)
 
 
-def assert_same(spark_df, data_dir: str, sql: str, ordered: bool = False) -> int:
+def assert_same(spark_df, data_dir: str, sql: str, ordered: bool | list[str] = False) -> int:
+    """Same columns and rows; with ``ordered`` in the same order too, judged by all or the named columns."""
     cols, expected = duck_rows(data_dir, sql)
     assert [c for c in spark_df.columns] == cols, (spark_df.columns, cols)
     got = [tuple(norm(v) for v in r) for r in spark_df.collect()]
     want = [tuple(norm(v) for v in r) for r in expected]
     assert len(got) == len(want), (len(got), len(want))
-    # Rows equal in every ordering column may come in either order, so rows
-    # are compared as multisets; the row count check above covers top-k sizes.
-    got, want = sorted(got, key=sort_key), sorted(want, key=sort_key)
-    for g, w in zip(got, want):
+    if ordered:
+        places = [cols.index(c) for c in (cols if ordered is True else ordered)]
+        for g, w in zip(got, want):
+            assert all(close(g[i], w[i]) for i in places), (g, w)
+    for g, w in zip(sorted(got, key=sort_key), sorted(want, key=sort_key)):
         assert all(close(a, b) for a, b in zip(g, w)), (g, w)
     return len(got)

@@ -22,7 +22,8 @@ CASES = [
     ("yearly_sales", report_jobs.yearly_sales, S.YEARLY_SALES_SQL, False),
     ("month_of_year_sales", report_jobs.month_of_year_sales, S.MONTH_OF_YEAR_SALES_SQL, False),
     ("dashboard_kpis", report_jobs.dashboard_kpis, S.DASHBOARD_KPIS_SQL, False),
-    ("top_books", report_jobs.top_books, S.TOP_BOOKS_SQL, True),
+    ("top_books", report_jobs.top_books, S.TOP_BOOKS_SQL,
+     ["total_sold", "title", "author_name", "category", "total_revenue"]),
     ("top_bestsellers", report_jobs.top_bestsellers, S.TOP_BESTSELLERS_SQL, True),
     ("top_revenue_books", report_jobs.top_revenue_books, S.TOP_REVENUE_BOOKS_SQL, True),
     ("category_distribution", report_jobs.category_distribution, S.CATEGORY_DISTRIBUTION_SQL, True),
@@ -30,6 +31,7 @@ CASES = [
     ("revenue_growth", report_jobs.revenue_growth, S.REVENUE_GROWTH_SQL, True),
     ("bi_measures", report_jobs.bi_measures, S.BI_MEASURES_SQL, False),
     ("category_period_matrix", report_jobs.category_period_matrix, S.CATEGORY_PERIOD_MATRIX_SQL, False),
+    ("author_monthly_rank", report_jobs.author_monthly_rank, S.AUTHOR_MONTHLY_RANK_SQL, False),
     ("price_segments", report_jobs.price_segments, S.PRICE_SEGMENTS_SQL, False),
     ("revenue_share", report_jobs.revenue_share, S.REVENUE_SHARE_SQL, False),
     ("slice_mart", report_jobs.slice_mart, S.SLICE_MART_SQL, False),

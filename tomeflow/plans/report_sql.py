@@ -64,6 +64,17 @@ SELECT collect_year, collect_month, product_id, title, total_sold FROM (
             ORDER BY total_sold DESC, title, language, page_count, weight, dimensions, publish_year) AS rn
   FROM totals) WHERE rn <= 10"""
 
+AUTHOR_MONTHLY_RANK_SQL = "WITH " + STAR_CTE + """,
+totals AS (
+  SELECT CAST(year(time_collect) AS INTEGER) AS collect_year, CAST(month(time_collect) AS INTEGER) AS collect_month,
+         author_name, CAST(sum(coalesce(sold_count_numeric, 0)) AS BIGINT) AS total_sold
+  FROM obs WHERE author_name IS NOT NULL AND date_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY collect_year, collect_month
+               ORDER BY total_sold DESC, author_name) AS INTEGER) AS author_rank
+FROM totals"""
+
 DIM_AUTHOR_SQL = "WITH " + STAR_CTE + "\nSELECT DISTINCT author_id, author_name FROM obs WHERE author_id IS NOT NULL"
 DIM_PUBLISHER_SQL = f"""SELECT DISTINCT {_key("trim(publisher, ' ')")} AS publisher_id, trim(publisher, ' ') AS publisher_name
 FROM staging_books WHERE trim(publisher, ' ') <> ''"""
