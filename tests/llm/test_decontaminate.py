@@ -46,3 +46,27 @@ def test_finds_copies_and_edited_copies(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == planted
     assert contaminated(docs, bench.limit(0)).count() == 0
     assert contaminated(docs.limit(0), bench).count() == 0
+
+
+def test_finds_copies_without_their_rarest_words(spark):
+    """Made-up items of common words and a few names; the copies have other names."""
+    draw = random.Random(3)
+    common = [f"c{k}" for k in range(40)]
+    items, copies = [], []
+    for i, (length, names) in enumerate([(20, {3, 8, 13, 18}), (38, {2, 7, 12, 17, 22, 27, 32, 36})]):
+        words = [f"name{i}x{k}" if k in names else draw.choice(common) for k in range(length)]
+        items.append((i, " ".join(words)))
+        copies.append((i, " ".join(f"other{k}" if k in names else w for k, w in enumerate(words))))
+    filler = [(100 + d, " ".join(draw.choice(common) for _ in range(60))) for d in range(50)]
+    found = contaminated(spark.createDataFrame(copies + filler, "doc_id long, text string"),
+                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): round(r["score"], 2) for r in found} == {(0, 0): 0.7, (1, 1): 0.68}
+
+
+def test_aligns_all_of_a_stretched_copy(spark):
+    """A foreign word after every second one; only the copy's end has three words of the item in a row."""
+    item = [f"w{k}" for k in range(40)]
+    copy = " ".join(w + " new" * (k % 2 == 1 and k < 37) for k, w in enumerate(item))
+    found = contaminated(spark.createDataFrame([(1, copy)], "doc_id long, text string"),
+                         spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert [r["score"] for r in found.collect()] == [(2 * 40 - 18) / 80]

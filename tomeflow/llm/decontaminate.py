@@ -1,15 +1,16 @@
 """Benchmark items that training documents contain, edited copies included.
 
-Each item is known by its rarest word n-grams, judged by how often the corpus
-has their words.  A document that has one of them gives a passage around it; passages meet the
-items through a join on the n-gram, and a Smith-Waterman alignment of the
-words scores each pair.  Documents are only scanned: what leaves the scan are
-the passages.  A bitmap of fixed size tells the scan which n-grams to look at,
+Each item is known by all its word n-grams, common ones too: an edited copy may
+have lost every rare one.  A document that has one of them gives a passage
+around it; passages meet the items through a join on the n-gram, and a
+Smith-Waterman alignment of the words scores each pair.  Documents are only
+scanned: what leaves the scan are the passages.  A bitmap of fixed size tells the scan which n-grams to look at,
 so nothing sent to the tasks grows with the benchmark or the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomeflow.llm.words import PUNCTUATION, gram_loads, hash_words, lists, pieces, word_weights
+from tomeflow.llm.words import PUNCTUATION, hash_words, lists, pieces
 from tomeflow.session import fresh_work_dir, store
 
 BITMAP_BITS = 1 << 26  # 8 MB, whatever the number of n-grams
@@ -38,8 +39,8 @@ def word_lists(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(read, "id long, words array<long>")
 
 
-def item_ngrams(items: DataFrame, n: int, weights: np.ndarray) -> DataFrame:
-    """``id, text`` to one row per distinct n-gram: ``item, gram, load``."""
+def item_ngrams(items: DataFrame, n: int) -> DataFrame:
+    """``id, text`` to one row per distinct n-gram: ``item, gram``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,12 +48,11 @@ def item_ngrams(items: DataFrame, n: int, weights: np.ndarray) -> DataFrame:
                 words = hash_words(piece.data, piece.offsets, True, PUNCTUATION)
                 grams, whole = words.windows(n)
                 owner = np.repeat(np.arange(piece.lo, piece.hi), np.diff(words.first))[:len(grams)]
-                load = gram_loads(words, n, weights) if len(grams) else grams
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner[whole])), pa.array(grams[whole].astype(np.int64)),
-                     pa.array(load[whole].astype(np.int64))], ["item", "gram", "load"])
+                    [batch.column(0).take(pa.array(owner[whole])), pa.array(grams[whole].astype(np.int64))],
+                    ["item", "gram"])
 
-    return items.mapInArrow(cut, "item long, gram long, load long").distinct()
+    return items.mapInArrow(cut, "item long, gram long").distinct()
 
 
 def bitmap(grams: DataFrame) -> np.ndarray:
@@ -124,28 +124,25 @@ def alignment_scores(items: list[np.ndarray], texts: list[np.ndarray]) -> np.nda
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
-                 item_column: str = "item_id", item_text: str = "text", n: int = 3, seed_share: float = 0.6,
+                 item_column: str = "item_id", item_text: str = "text", n: int = 3,
                  threshold: float = 0.6) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, exactly or edited.
 
     The score is that of the best local alignment of their words (2 for a match, -1
     for another word or a gap) over that of a full match; pairs from ``threshold`` on
     are returned: both ids, ``score`` and ``start_word``, where the passage searched
-    begins.  An item's seeds are the
-    ``seed_share`` of its ``n``-grams with the rarest words.  Items with fewer
-    than ``n`` words and null or blank texts match nothing.  Repeated documents and
-    items are each reported.  Other columns are ignored; empty tables give no rows.
+    begins.  A pair is aligned if it shares any ``n`` words in a row; a copy whose edits
+    leave no such run is not found.  Items with fewer than ``n`` words and null or blank
+    texts match nothing.  Repeated documents and items are each reported.  Other columns are ignored; empty tables give no rows.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     items = (benchmark.where(F.col(item_column).isNotNull() & F.col(item_text).isNotNull())
              .select(F.col(item_column).cast("long").alias("id"), F.col(item_text).alias("text")))
     folder = fresh_work_dir(docs.sparkSession, "decontaminate")
-    grams = item_ngrams(items, n, word_weights(docs, "text", PUNCTUATION))
-    ranked = grams.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("load", "gram"))).alias("all"))
-    rare = F.slice("all", 1, F.ceil(F.size("all") * seed_share).cast("int"))
-    seeds = store(ranked.select("item", F.explode(rare).alias("s")).select("item", "s.gram"), f"{folder}/seeds")
+    seeds = store(item_ngrams(items, n), f"{folder}/seeds")
     words = word_lists(items)
-    reach = words.agg(F.max(F.size("words"))).first()[0] or 0
+    # With more foreign words in between than this allows, a copy scores below the threshold.
+    reach = math.ceil((words.agg(F.max(F.size("words"))).first()[0] or 0) * (3 - 2 * threshold))
     found = store(passages(docs, seeds.select("gram").distinct(), n, reach), f"{folder}/passages")
     pairs = (found.select("id", "start", F.explode(F.array_distinct("grams")).alias("gram")).join(seeds, "gram")
              .select("id", "start", "item").distinct())
