@@ -14,7 +14,7 @@ def luhn(number):
 
 
 VALUES = {
-    "4111111111111111": r"\d{16}", "4111 1111 1111 1111": r"\d{4} \d{4} \d{4} \d{4}", "9807915762804490": r"\d{16}",
+    "4111111111111111": r"\d{16}", "4111 1111 1111 1111": r"\d{4} \d{4} \d{4} \d{4}", "5500005555555559": r"\d{16}",
     "+1 (017) 555-7713": r"\+1 \(\d{3}\) \d{3}-\d{4}", "97.51.17.173": r"\d+\.\d+\.\d+\.\d+", "2024-02-29": r"\d{4}-\d\d-\d\d",
     "31/12/1999": r"\d\d/\d\d/\d{4}", "123-45-6789": r"\d{3}-\d\d-\d{4}", "ana.34@mail7.example.com": r"user-\w{16}@example\.org",
     "b44e15e09fd311c3cf3163b66d5a9875b883d8ce": r"[0-9a-f]{40}", "2023-02-31": r"\d{4}-\d\d-\d\d",
@@ -45,6 +45,16 @@ def test_other_texts_stay(spark):
     assert p.pseudonymise(spark.createDataFrame([], "text string"), "k").count() == 0
 
 
+def test_only_valid_card_numbers_are_replaced(spark):
+    """An ISBN, a time in milliseconds and order numbers stay, next to a card number that does not."""
+    clean = ["9780306406157", "1700000000000", "9807915762804490", "4111 1111 1111 1112"]
+    docs = spark.createDataFrame([(" ".join(f"<{c}>" for c in clean) + " 4111111111111111",), (clean[0],)], "text string")
+    mixed, alone = p.pseudonymise(docs, "k").collect()
+    *same, new = re.findall(r"<.+?>|\d{16}$", mixed["text"])
+    assert same == [f"<{c}>" for c in clean] and new != "4111111111111111" and luhn(new) == 0
+    assert (mixed["n_replaced"], tuple(alone)) == (1, (clean[0], 0))
+
+
 def test_permutation_of_digits(spark):
     got = spark.range(1000).select(p.permuted_digits("x", F.lpad(F.col("id").cast("string"), 3, "0"), "k").alias("d"))
     assert got.distinct().count() == 1000 and got.where("d rlike '^[0-9]{3}$'").count() == 1000

@@ -1,7 +1,7 @@
 """Personal data replaced by pseudonyms of the same format.
 
 Numbers and dates go through a keyed Feistel network over their own range: a
-card number becomes another one (valid if it was), a date another date, and no
+card number becomes another valid one, a date another date, and no
 two values become the same.  A value gets the same pseudonym wherever it
 occurs, so documents about one person stay linked, and only the key's holder
 can tell who it is.  Names of mailboxes and secrets have no such range; they
@@ -82,10 +82,10 @@ def in_format(template: Column, digits: Column) -> Column:
 
 
 def card(found: Column, key: str) -> Column:
-    """All digits but the last are permuted; the last keeps the number as valid or invalid as it was."""
+    """All digits but the last are permuted; the last makes the new number valid."""
     digits = F.regexp_replace(found, "[^0-9]", "")
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    checked = lambda new: F.concat(new, F.pmod(luhn_sum(digits) - luhn_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string"))
+    checked = lambda new: F.concat(new, F.pmod(-luhn_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string"))
     return in_format(found, let(permuted_digits("card", body, key), checked))
 
 
@@ -130,6 +130,11 @@ def secret(found: Column, key: str) -> Column:
     return F.substring(F.repeat(digest, (F.length(found) / 64).cast("int") + 1), F.lit(1), F.length(found))
 
 
+def personal(found: Column) -> Column:
+    """Whether a finding is personal data: long numbers without a card's checksum are timestamps, order numbers and the like."""
+    return ~found.rlike(f"^(?:{PATTERNS['card']})$") | (luhn_sum(F.regexp_replace(found, "[^0-9]", "")) == 0)
+
+
 def pseudonym(found: Column, key: str) -> Column:
     whole = lambda kind: found.rlike(f"^(?:{PATTERNS[kind]})$")
     ssn = in_format(found, permuted_digits("ssn", F.regexp_replace(found, "[^0-9]", ""), key))
@@ -141,8 +146,8 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in a text column, and count it in ``n_replaced``.
 
-    Finds e-mail addresses, phone numbers, IPv4 addresses, card-like numbers, US social
-    security numbers, dates and long hexadecimal secrets.  A null text stays null and counts
+    Finds e-mail addresses, phone numbers, IPv4 addresses, card numbers with a valid
+    checksum, US social security numbers, dates and long hexadecimal secrets.  A null text stays null and counts
     0; what is no personal data stays as it is.  Other columns stay, but for ``n_replaced``.
     """
     # The card pattern refers to its own first group by number.
@@ -152,7 +157,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     # Few texts have any; the short test spares the others the long pattern.
     found = F.when(value.rlike("[0-9]{2}|@|[0-9][.][0-9]"), F.regexp_extract_all(value, F.lit(pattern), F.lit(0)))
     marked = docs.select(*other, F.coalesce(found, F.array().cast("array<string>")).alias("_found"))
-    new = F.concat(F.transform("_found", lambda x: pseudonym(x, key)), F.array(F.lit("")))
+    new = F.concat(F.transform("_found", lambda x: F.when(personal(x), pseudonym(x, key)).otherwise(x)), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(F.split(value, pattern, -1), new, lambda a, b: F.concat(a, b)), "")
     return marked.select(*(F.when(F.size("_found") > 0, joined).otherwise(value).alias(text) if c == f"`{text}`" else c for c in other),
-                         F.size("_found").alias("n_replaced"))
+                         F.size(F.filter("_found", personal)).alias("n_replaced"))
