@@ -18,6 +18,9 @@ VALUES = {
     "+1 (017) 555-7713": r"\+1 \(\d{3}\) \d{3}-\d{4}", "97.51.17.173": r"\d+\.\d+\.\d+\.\d+", "2024-02-29": r"\d{4}-\d\d-\d\d",
     "31/12/1999": r"\d\d/\d\d/\d{4}", "123-45-6789": r"\d{3}-\d\d-\d{4}", "ana.34@mail7.example.com": r"user-\w{16}@example\.org",
     "b44e15e09fd311c3cf3163b66d5a9875b883d8ce": r"[0-9a-f]{40}", "2023-02-31": r"\d{4}-\d\d-\d\d",
+    "a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d6": r"[0-9a-f]{32}", "07/24/1985": r"[01]\d/(1[3-9]|[23]\d)/\d{4}",
+    "212-555-0147": r"\d{3}-\d{3}-\d{4}", "1-212-555-0147": r"1-\d{3}-\d{3}-\d{4}", "212.555.0147": r"\d{3}\.\d{3}\.\d{4}",
+    "212 555 0147": r"\d{3} \d{3} \d{4}",
 }
 
 
@@ -40,7 +43,7 @@ def test_formats_links_and_validity(spark):
 
 
 def test_other_texts_stay(spark):
-    texts = [None, "", "Version 2.0.", "CC BY-NC 4.0.", "page 12 of 345", "a@b", "x" * 100_000 + " 12", "1.2.3.4.5", "12345678901234567890123"]
+    texts = [None, "", "Version 2.0.", "CC BY-NC 4.0.", "page 12 of 345", "a@b", "x" * 100_000 + " 12", "1.2.3.4.5", "100 200 3000", "5-212-555-0147-9", "12345678901234567890123"]
     assert replaced(spark, texts) == texts
     assert p.pseudonymise(spark.createDataFrame([], "text string"), "k").count() == 0
 
@@ -64,3 +67,10 @@ def test_permutation_of_days(spark):
     days = spark.range(73049).select(F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("d"))
     new = days.select(p.date(F.col("d"), "k").alias("d")).distinct()
     assert new.agg(F.count("d"), F.min("d"), F.max("d")).first() == (73049, "1900-01-01", "2099-12-31")
+
+
+def test_permutation_of_month_first_days(spark):
+    """They stay month-first dates, and no two become the same."""
+    days = spark.range(73049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("d")).where("day(d) > 12")
+    new = days.select(p.date(F.date_format("d", "MM/dd/yyyy"), "k").alias("d")).distinct()
+    assert new.where(F.dayofmonth(F.try_to_date("d", "MM/dd/yyyy")) > 12).count() == days.count()

@@ -22,10 +22,12 @@ ROUNDS = 8
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9À-ɏ._%+-])[A-Za-z0-9À-ɏ._%+-]++@[A-Za-z0-9À-ɏ-]++(?:\.[A-Za-z0-9À-ɏ-]++)+",
     "secret": r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[A-Fa-f0-9]{32,}(?![A-Za-z0-9])",
-    "date": r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9][/.][01][0-9][/.](?:19|20)[0-9]{2})(?![0-9]|[./-][0-9])",
+    "date": r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9][/.][01][0-9][/.](?:19|20)[0-9]{2}"
+            r"|[01][0-9]/[0-3][0-9]/(?:19|20)[0-9]{2})(?![0-9]|[./-][0-9])",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,3}(?![0-9])"
-             r"|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
+             r"|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])"
+             r"|(?<![0-9])(?<![0-9][.-])(?:1[ .-])?(?:[0-9]{3}-[0-9]{3}-|[2-9][0-9]{2}(?:\.[2-9][0-9]{2}\.| [2-9][0-9]{2} ))[0-9]{4}(?![0-9]|[.-][0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])",
     "card": r"(?<![0-9])(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{13,19})(?![0-9])",
 }
@@ -91,7 +93,7 @@ def card(found: Column, key: str) -> Column:
 
 def phone(found: Column, key: str) -> Column:
     """The country code stays."""
-    code = F.regexp_extract(found, r"^(\+[0-9]{1,3}(?=[ (-]))?", 0)
+    code = F.regexp_extract(found, r"^(\+[0-9]{1,3}(?=[ (-])|1(?=[ .-]))?", 0)
     rest = F.substring(found, F.length(code) + 1, F.length(found))
     return F.concat(code, in_format(rest, permuted_digits("phone", F.regexp_replace(rest, "[^0-9]", ""), key)))
 
@@ -104,17 +106,28 @@ def ip(found: Column, key: str) -> Column:
                                             for x in (s["l"], s["r"]) for high in (True, False))))
 
 
+def permuted_day(day: Column, key: str) -> Column:
+    number, low = F.datediff(day, F.lit("1900-01-01").cast("date")), F.lit(DAY_HALVES[1])
+    return let(permuted("date", F.floor(number / low), number % low, F.lit(DAY_HALVES[0]), low, key),
+               lambda s: F.date_add(F.lit("1900-01-01").cast("date"), (s["l"] * low + s["r"]).cast("int")))
+
+
 def date(found: Column, key: str) -> Column:
-    """A date that the calendar lacks has its digits permuted instead."""
+    """A date with slashes is read day first if it can be, else month first.
+
+    A month-first date is permuted until its day is above 12 again, so that it stays one
+    and equals no day-first date's pseudonym.  A date that the calendar lacks has its
+    digits permuted instead.
+    """
     iso = F.substring(found, 5, 1) == "-"
     mark = F.substring(found, 3, 1)
-    day = F.coalesce(F.try_to_date(found, "yyyy-MM-dd"), F.try_to_date(F.translate(found, "/", "."), "dd.MM.yyyy"))
-    number, low = F.datediff(day, F.lit("1900-01-01").cast("date")), F.lit(DAY_HALVES[1])
-    new = let(permuted("date", F.floor(number / low), number % low, F.lit(DAY_HALVES[0]), low, key),
-              lambda s: F.date_add(F.lit("1900-01-01").cast("date"), (s["l"] * low + s["r"]).cast("int")))
-    other = F.when(iso, F.date_format(new, "yyyy-MM-dd")).otherwise(
-        F.concat_ws("", F.date_format(new, "dd"), mark, F.date_format(new, "MM"), mark, F.date_format(new, "yyyy")))
-    return F.when(day.isNull(), in_format(found, permuted_digits("date", F.regexp_replace(found, "[^0-9]", ""), key))).otherwise(other)
+    usual = F.coalesce(F.try_to_date(found, "yyyy-MM-dd"), F.try_to_date(F.translate(found, "/", "."), "dd.MM.yyyy"))
+    day = F.coalesce(usual, F.try_to_date(found, "MM/dd/yyyy"))
+    again = F.when(usual.isNull(), F.sequence(F.lit(1), F.lit(99))).otherwise(F.array().cast("array<int>"))
+    new = F.aggregate(again, permuted_day(day, key), lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(permuted_day(d, key)))
+    written = lambda d: (F.when(iso, F.date_format(d, "yyyy-MM-dd")).when(usual.isNull(), F.date_format(d, "MM/dd/yyyy"))
+                         .otherwise(F.concat_ws("", F.date_format(d, "dd"), mark, F.date_format(d, "MM"), mark, F.date_format(d, "yyyy"))))
+    return F.when(day.isNull(), in_format(found, permuted_digits("date", F.regexp_replace(found, "[^0-9]", ""), key))).otherwise(let(new, written))
 
 
 def hashed(kind: str, found: Column, key: str) -> Column:
@@ -147,7 +160,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in a text column, and count it in ``n_replaced``.
 
     Finds e-mail addresses, phone numbers, IPv4 addresses, card numbers with a valid
-    checksum, US social security numbers, dates and long hexadecimal secrets.  A null text stays null and counts
+    checksum, US social security numbers, dates and long hexadecimal secrets.
+    Phone numbers have a +, brackets or groups of 3, 3 and 4 digits; days and months have two digits.  A null text stays null and counts
     0; what is no personal data stays as it is.  Other columns stay, but for ``n_replaced``.
     """
     # The card pattern refers to its own first group by number.
@@ -155,7 +169,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     value = F.col(text)
     other = [f"`{c}`" for c in docs.columns if c != "n_replaced"]
     # Few texts have any; the short test spares the others the long pattern.
-    found = F.when(value.rlike("[0-9]{2}|@|[0-9][.][0-9]"), F.regexp_extract_all(value, F.lit(pattern), F.lit(0)))
+    found = F.when(value.rlike("[0-9]{2}|@|[0-9][.][0-9]|[A-Fa-f0-9]{32}"), F.regexp_extract_all(value, F.lit(pattern), F.lit(0)))
     marked = docs.select(*other, F.coalesce(found, F.array().cast("array<string>")).alias("_found"))
     new = F.concat(F.transform("_found", lambda x: F.when(personal(x), pseudonym(x, key)).otherwise(x)), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(F.split(value, pattern, -1), new, lambda a, b: F.concat(a, b)), "")
