@@ -19,6 +19,12 @@ from tomeflow.llm.sentencepiece_tokens import encode_texts
 from tomeflow.session import fresh_work_dir, store, tune
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a unique ``_row``: their ids may be null or repeated."""
+    folder = fresh_work_dir(docs.sparkSession, "numbered")
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents without a letter; ``lang`` becomes the language found."""
     found = identify_languages(docs, language_profiles(docs))
@@ -27,15 +33,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that chains of near copies connect, the one with the smallest id stays."""
-    groups = similar_documents(docs, n=5, percent=80)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Of documents that chains of near copies connect, the one with the smallest id stays.
+
+    Rows repeated with their id are copies too; a null id comes after all others.
+    """
+    rows = numbered(docs)
+    groups = similar_documents(rows, "_row", n=5, percent=80)
+    firsts = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+              .agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item, edited copies included."""
-    leaks = contaminated(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    leaks = contaminated(rows, table(spark, sf_dir, "benchmark"), "_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
