@@ -26,8 +26,14 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rejects documents without a letter; ``lang`` becomes the language found."""
-    found = identify_languages(docs, language_profiles(docs))
+    """Rejects documents without a letter; ``lang`` becomes the language found.
+
+    Where no text has a label there is nothing to learn from, and ``lang`` stays null.
+    """
+    profiles = language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, profiles)
     kept = found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred"))
     return kept.select(*docs.columns)
 

@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on rows with repeated and null ids.  All texts are made up."""
+"""Stages of the corpus pipeline on rows with repeated and null ids, or without labels.  All texts are made up."""
 
 import corpus_pipeline
 
@@ -24,3 +24,9 @@ def test_benchmark_items_with_repeated_and_null_ids(spark, tmp_path):
     rows = [(1, salad("item")), (1, salad("a")), (None, salad("item")), (None, salad("b"))]
     kept = corpus_pipeline.without_benchmark(spark, spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA), str(tmp_path))
     assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [(salad("a"), 1), (salad("b"), None)]
+
+
+def test_languages_without_any_label(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 345.", None), (3, None, None), (4, "日本", None), (5, "", None)], SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, "some text", None), (4, "日本", None)]
