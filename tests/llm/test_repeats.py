@@ -39,7 +39,7 @@ def made_up_rows(window):
     return rows + [(2000 + i, t) for i, t in rows[5:25]]
 
 
-@pytest.mark.parametrize("window, first", [(50, 25), (12, 3)])
+@pytest.mark.parametrize("window, first", [(50, 25), (12, 3), (20, 25)])
 def test_equals_every_window(spark, window, first):
     rows = made_up_rows(window)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, starts string")

@@ -128,7 +128,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     schema = "id long, text string, starts array<int>"
     left = store(docs.join(marked, "id").mapInArrow(window_starts, schema), f"{folder}/{steps[0]}")
     path = f"{folder}/{steps[0]}"
-    for length in steps[1:]:
+    # The last look spares the earliest document, also when it is the only one.
+    for length in steps[1:] or steps:
         def extend(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 starts = batch.column("starts")
@@ -144,9 +145,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
         rows = left.mapInArrow(extend, "id long, start int, key long")
         again = repeated(rows, "key", f"{folder}/keys-{length}", earlier=length == window).groupBy("id").agg(F.collect_list("start").alias("starts"))
-        left = store(left.drop("starts").join(again, "id").select("id", "text", "starts"), f"{folder}/{length}")
+        left = store(left.drop("starts").join(again, "id").select("id", "text", "starts"), f"{folder}/again-{length}")
         drop_stored(docs.sparkSession, path)
-        path = f"{folder}/{length}"
+        path = f"{folder}/again-{length}"
         if left.isEmpty():
             break
 
