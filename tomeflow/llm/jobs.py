@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tomeflow.llm.decontaminate import contaminated
 from tomeflow.llm.languages import identify_languages, language_profiles
+from tomeflow.llm.merkle import prove_rows, row_digest
 from tomeflow.llm.neighbours import nearest
 from tomeflow.llm.ngram_join import similar_documents
 from tomeflow.llm.pseudonyms import pseudonymise
 from tomeflow.llm.quality import fit_quality, score_quality
 from tomeflow.llm.repeats import without_repeats
 from tomeflow.llm.sentencepiece_tokens import encode_texts
+from tomeflow.llm.token_links import link_tokens
+from tomeflow.llm.top_products import highest_products
 from tomeflow.llm.url_rules import Rule, judge_urls
 from tomeflow.session import tune
 
@@ -31,12 +34,16 @@ def share(id_column: str, parts: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % parts
 
 
-def sentencepiece_model(folder: str | None = None) -> bytes:
-    """The model file in ``folder``, or in that which the setting TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A file in ``folder``, or in that which the setting TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def sentencepiece_model(folder: str | None = None) -> bytes:
+    return tokenizer_file("piece_bpe_32k.model", folder)
+
+
 def pseudonym_key() -> str:
     """The secret key; production runs set PSEUDONYM_KEY."""
     return os.environ.get("PSEUDONYM_KEY", "unsafe default key")
@@ -90,3 +97,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of the url rules on every page."""
     return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    return link_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), sentencepiece_model())
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, where half of them have lost their line breaks since the manifest was made."""
+    docs, columns = table(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    joined = F.when(share("doc_id", 2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    hashes = docs.select("doc_id", "source", row_digest(*map(F.col, columns)).alias("leaf"),
+                         row_digest(*map(F.col, columns[:-1]), joined).alias("claim"))
+    return prove_rows(hashes, "doc_id", "source", "leaf", "claim")
+
+
+def highest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for each fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return highest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))

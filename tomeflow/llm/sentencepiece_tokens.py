@@ -146,13 +146,13 @@ def loaded(model: bytes, threads: int) -> SentencePieceCoder:
     return SentencePieceCoder(model)
 
 
-def runs(texts: list[str]) -> Iterator[list[str]]:
-    """Texts in order, gathered up to about ``BATCH_CHARS`` characters."""
+def runs(texts: list[str], chars: int = BATCH_CHARS) -> Iterator[list[str]]:
+    """Texts in order, gathered up to about ``chars`` characters."""
     held, size = [], 0
     for text in texts:
         held.append(text)
         size += len(text)
-        if size >= BATCH_CHARS:
+        if size >= chars:
             yield held
             held, size = [], 0
     if held:
