@@ -5,8 +5,9 @@ larger neighbour of a node at the smallest member of its neighbourhood; the
 small star does the same for the smaller neighbours and the node itself.
 Chains roughly halve per round, so even components many thousand links long
 settle in a few tens of rounds, and the loop ends only when a round changes
-nothing.  Both steps are partial aggregates plus equi-joins, which Spark can
-split when one node holds a large share of the edges.
+nothing.  Both steps are partial aggregates plus equi-joins.  The smallest
+neighbours are stored before they are joined: with plain shuffles on both sides,
+Spark can split a node that holds a large share of the edges.
 """
 
 from __future__ import annotations
@@ -17,17 +18,17 @@ from pyspark.sql import functions as F
 from tomeflow.session import drop_stored, fresh_work_dir, store
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, path: str) -> DataFrame:
     both = edges.select("child", "parent").union(edges.select(F.col("parent"), F.col("child")))
     both = both.toDF("node", "other")
     least = both.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.select("node", F.least("node", "least").alias("least"))
+    least = store(least.select("node", F.least("node", "least").alias("least")), path)
     return (both.where(F.col("other") > F.col("node")).join(least, "node")
             .select(F.col("other").alias("child"), F.col("least").alias("parent")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("child").agg(F.min("parent").alias("least"))
+def _small_star(edges: DataFrame, path: str) -> DataFrame:
+    least = store(edges.groupBy("child").agg(F.min("parent").alias("least")), path)
     return (edges.join(least, "child")
             .select(F.explode(F.array(F.struct(F.col("parent").alias("child"), F.col("least").alias("parent")),
                                       F.struct(F.col("child"), F.col("least").alias("parent")))).alias("e"))
@@ -56,8 +57,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, turn = _state(edges), 0
     while before[0]:
         turn += 1
-        edges = store(_small_star(_large_star(edges)), f"{folder}/{turn}")
-        drop_stored(spark, path)
+        wide = store(_large_star(edges, f"{folder}/{turn}-a"), f"{folder}/{turn}-wide")
+        edges = store(_small_star(wide, f"{folder}/{turn}-b"), f"{folder}/{turn}")
+        for old in (path, f"{folder}/{turn}-a", f"{folder}/{turn}-wide", f"{folder}/{turn}-b"):
+            drop_stored(spark, old)
         path, after = f"{folder}/{turn}", _state(edges)
         if after == before:
             break
