@@ -102,7 +102,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     seen = store(docs.mapInArrow(look, "id long, n_words long, digest binary, anchors array<long>"), f"{folder}/seen")
     # Of documents with equal words, the first one stands for all.
-    firsts = seen.groupBy("digest").agg(F.min("id").alias("original"))
+    firsts = store(seen.groupBy("digest").agg(F.min("id").alias("original")), f"{folder}/firsts")
     anchors = (seen.join(firsts.select(F.col("original").alias("id")), "id", "left_semi")
                .select("id", F.explode(F.array_distinct("anchors")).alias("key")))
     marked = repeated(anchors, "key", f"{folder}/keys").groupBy("id").agg(F.collect_list("key").alias("keys"))
