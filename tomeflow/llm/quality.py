@@ -16,9 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomeflow.llm.tables import other_columns
+
 WIDTH = 4     # bytes that a filter sees
 STEP = 256    # chunks begin every STEP bytes and are twice as long
 PIECE = 1 << 17
+ROUNDS = 12
 
 
 class Network(NamedTuple):
@@ -55,14 +58,15 @@ def probability(net: Network, top: np.ndarray) -> float:
     return float(1 / (1 + np.exp(-np.clip(signal, -30, 30))))
 
 
-def train(texts: list[bytes], labels: np.ndarray, filters: int = 16, rounds: int = 12, rate: float = 0.02) -> Network:
-    """Fit the network by gradient steps (Adam) on one random chunk per text and round."""
+def train(texts: list[list[bytes]], labels: np.ndarray, filters: int = 16, rounds: int = ROUNDS, rate: float = 0.02) -> Network:
+    """Fit the network by gradient steps (Adam); every round takes another of a text's chunks."""
     draw = np.random.default_rng(11)
     size = 2 * STEP
     params = [draw.normal(0, 0.3, (WIDTH, 256, filters)), np.zeros(filters), draw.normal(0, 0.3, filters), np.zeros(1)]
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
-    data = [np.frombuffer(t + bytes(max(0, WIDTH - len(t))), np.uint8) for t in texts]
-    for _ in range(rounds):
+    for turn in range(rounds):
+        chunks = [chunks[turn % len(chunks)] for chunks in texts]
+        data = [np.frombuffer(t + bytes(max(0, WIDTH - len(t))), np.uint8) for t in chunks]
         order = draw.permutation(len(data))
         for lo in range(0, len(order), 32):
             some, grads = order[lo:lo + 32], [np.zeros_like(p) for p in params]
@@ -91,18 +95,20 @@ def train(texts: list[bytes], labels: np.ndarray, filters: int = 16, rounds: int
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "quality",
-                sample_rows: int = 3000, sample_chars: int = 4096) -> Network:
-    """Train on at most ``sample_rows`` labelled documents, and ``sample_chars`` characters from the middle of each.
+                sample_rows: int = 3000) -> Network:
+    """Train on at most ``sample_rows`` labelled documents, by chunks drawn from all over their texts.
 
     Rows with a null id, text or label are left out.  With one label only, or none, the
     network learns that label's share.
     """
     drawn = (labels.select(F.col(id_column).alias("_id"), F.col(label).cast("int").alias("label")).dropna()
              .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
-    begin = F.greatest(F.lit(1), ((F.length(text) - sample_chars) / 2).cast("int"))
-    rows = (docs.select(F.col(id_column).alias("_id"), F.substring(F.col(text), begin, F.lit(sample_chars)).alias("text"))
-            .join(F.broadcast(drawn), "_id").select("_id", "text", "label").dropna().toPandas().sort_values("_id"))
-    return train([t.encode() for t in rows["text"]], rows["label"].to_numpy())
+    places = F.greatest(F.lit(1), F.length("text") - 2 * STEP + 1)
+    chunks = F.transform(F.sequence(F.lit(1), F.lit(ROUNDS)),
+                         lambda i: F.substring("text", (F.pmod(F.xxhash64("_id", i), places) + 1).cast("int"), F.lit(2 * STEP)))
+    rows = (docs.select(F.col(id_column).alias("_id"), F.col(text).alias("text")).join(F.broadcast(drawn), "_id").dropna()
+            .select("_id", chunks.alias("chunks"), "label").toPandas().sort_values("_id"))
+    return train([[c.encode() for c in chunks] for chunks in rows["chunks"]], rows["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, net: Network, text: str = "text", threshold: float = 0.7) -> DataFrame:
@@ -116,7 +122,7 @@ def score_quality(docs: DataFrame, net: Network, text: str = "text", threshold:
         for batch in texts:
             yield pd.Series([probability(net, chunk_answers((t or "").encode(), pairs)) for t in batch], dtype="float64")
 
-    keep = [f"`{c}`" for c in docs.columns if c not in ("score", "predicted")]
+    keep = other_columns(docs, "score", "predicted")
     # Spark would run a deterministic function again for a filter on its result.
     scored = docs.select(*keep, F.pandas_udf(judge, "double").asNondeterministic()(F.col(text)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
