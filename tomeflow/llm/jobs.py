@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +46,10 @@ def sentencepiece_model(folder: str | None = None) -> bytes:
     return tokenizer_file("piece_bpe_32k.model", folder)
 
 
+@cache
 def pseudonym_key() -> str:
-    """The secret key; production runs set PSEUDONYM_KEY."""
-    return os.environ.get("PSEUDONYM_KEY", "unsafe default key")
+    """The secret key in PSEUDONYM_KEY; without it a random one, so that only pseudonyms of this process are linked."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomeflow.llm.tables import free_name, other_columns
+
 LETTERS = 64      # 0: no letter; 1 to 26: a to z; all other letters share the rest by their code
 UNKNOWN = "und"
 
@@ -103,5 +105,5 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text: s
 
     # Spark would run a deterministic function again for a filter on its result.
     found = F.pandas_udf(judge, "lang_pred string, score double").asNondeterministic()(F.col(text))
-    keep = [f"`{c}`" for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*keep, found.alias("_found")).select(*keep, "_found.lang_pred", "_found.score")
+    keep, name = other_columns(docs, "lang_pred", "score"), free_name(docs, "found")
+    return docs.select(*keep, found.alias(name)).select(*keep, f"{name}.lang_pred", f"{name}.score")

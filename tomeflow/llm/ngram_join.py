@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomeflow.llm.tables import maybe_among
 from tomeflow.llm.words import gram_loads, hash_words, join_hashes, lists, mix, pieces, word_weights
 from tomeflow.operators.components import connected_components
 from tomeflow.session import drop_stored, fresh_work_dir, store
@@ -248,8 +249,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     sized = groups.join(profiles.select("id", "size"), "id")
     blocks = (sized.groupBy("component").agg(F.sum("size").alias("total"))
               .select("component", F.ceil(F.col("total") * 8 / TILE_BYTES).alias("blocks")))
-    cells = in_cells(sized.select("id", "component"), blocks, ["component"], "id").select("id", "cell")
-    links = links_by_cell(docs.join(cells, "id").select("id", "cell", "text").mapInArrow(arrays, "id long, cell long, keys binary"),
+    cells = store(in_cells(sized.select("id", "component"), blocks, ["component"], "id").select("id", "cell"), f"{folder}/cells")
+    links = links_by_cell(docs.where(maybe_among("id", cells)).join(cells, "id").select("id", "cell", "text").mapInArrow(arrays, "id long, cell long, keys binary"),
                           lambda t: exact_links([np.frombuffer(k, np.uint64) for k in t["keys"].to_pylist()], percent))
     found = connected_components(links).select(F.col("node").alias("class"), "component")
     labels = classes.join(found, "class", "left").select(*same, F.coalesce("component", "class").alias("component_id"))

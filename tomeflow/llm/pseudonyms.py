@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tomeflow.llm.tables import free_name, other_columns
+
 ROUNDS = 8
 
 #: Kinds of personal data with the patterns that find them, in the order they are tried.
@@ -167,11 +169,11 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     # The card pattern refers to its own first group by number.
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
     value = F.col(text)
-    other = [f"`{c}`" for c in docs.columns if c != "n_replaced"]
+    other, name = other_columns(docs, "n_replaced"), free_name(docs, "found")
     # Few texts have any; the short test spares the others the long pattern.
     found = F.when(value.rlike("[0-9]{2}|@|[0-9][.][0-9]|[A-Fa-f0-9]{32}"), F.regexp_extract_all(value, F.lit(pattern), F.lit(0)))
-    marked = docs.select(*other, F.coalesce(found, F.array().cast("array<string>")).alias("_found"))
-    new = F.concat(F.transform("_found", lambda x: F.when(personal(x), pseudonym(x, key)).otherwise(x)), F.array(F.lit("")))
+    marked = docs.select(*other, F.coalesce(found, F.array().cast("array<string>")).alias(name))
+    new = F.concat(F.transform(name, lambda x: F.when(personal(x), pseudonym(x, key)).otherwise(x)), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(F.split(value, pattern, -1), new, lambda a, b: F.concat(a, b)), "")
-    return marked.select(*(F.when(F.size("_found") > 0, joined).otherwise(value).alias(text) if c == f"`{text}`" else c for c in other),
-                         F.size(F.filter("_found", personal)).alias("n_replaced"))
+    return marked.select(*(F.when(F.size(name) > 0, joined).otherwise(value).alias(text) if c == f"`{text}`" else c for c in other),
+                         F.size(F.filter(name, personal)).alias("n_replaced"))

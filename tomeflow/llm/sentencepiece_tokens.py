@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomeflow.llm.tables import free_name, other_columns
+
 SPACE = "▁"  # stands for a space in the pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6  # types of pieces in a model file
 UNIGRAM, BPE = 1, 2
@@ -77,6 +79,10 @@ class SentencePieceCoder:
         self.library, proto = SentencePieceProcessor(model_proto=model), read_model(model)
         self.names = [p.piece for p in proto.pieces]
         rules, self.tokenizer = proto.normalizer_spec, build_tokenizer(proto)
+        plain = read_model(model)  # the library's model for words that are normalised already
+        plain.normalizer_spec.precompiled_charsmap = b""
+        plain.normalizer_spec.add_dummy_prefix = plain.normalizer_spec.remove_extra_whitespaces = False
+        self.by_word = SentencePieceProcessor(model_proto=plain.SerializeToString())
         steps = [normalizers.Precompiled(rules.precompiled_charsmap)] if rules.precompiled_charsmap else []
         if rules.remove_extra_whitespaces:
             steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex("^ | $"), "")]
@@ -95,6 +101,8 @@ class SentencePieceCoder:
         """Merge new words, all in one multithreaded batch, and see whether they decode to themselves."""
         marked = [w.replace(" ", SPACE) for w in words]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        if self.by_word.encode(words, num_threads=1) != found:
+            raise ValueError("the rebuilt tokenizer differs from the SentencePiece model")
         # Most words are their pieces put together; only the others need the decoder.
         exact = np.fromiter((SPACE not in w and "".join([self.names[i] for i in ids]) == m
                              for w, m, ids in zip(words, marked, found)), bool)
@@ -163,11 +171,11 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", threads: int
     """Add ``token_ids``, ``n_tokens`` and ``restored``, whether decoding gives the text back.
 
     Null and empty texts have no tokens and count as restored.  Models that rewrite texts
-    restore the rewritten one, so ``restored`` can be false.  One text in ``check_every`` is
-    also encoded by the SentencePiece library, and a difference stops the job.  Columns
+    restore the rewritten one, so ``restored`` can be false.  The SentencePiece library also encodes
+    every new word, and one whole text in ``check_every``; a difference stops the job.  Columns
     with the three names are replaced; all others stay.
     """
-    keep = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "restored")]
+    keep, found_name = other_columns(docs, "token_ids", "n_tokens", "restored"), free_name(docs, "found")
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder, seen = loaded(model, threads), 0
@@ -183,8 +191,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", threads: int
 
     # Spark would run a deterministic function again for a filter on its result.
     found = F.pandas_udf(encode, "token_ids array<int>, n_tokens int, restored boolean").asNondeterministic()(F.col(text))
-    quoted = [f"`{c}`" for c in keep]
-    return docs.select(*quoted, found.alias("_found")).select(*quoted, "_found.*")
+    return docs.select(*keep, found.alias(found_name)).select(*keep, f"{found_name}.*")
 
 
 def decode_tokens(coded: DataFrame, model: bytes, ids: str = "token_ids", text: str = "text", threads: int = 2) -> DataFrame:
