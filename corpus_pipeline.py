@@ -12,30 +12,25 @@ from pyspark.sql import functions as F
 
 from tomeflow.llm.decontaminate import contaminated
 from tomeflow.llm.jobs import pseudonym_key, sentencepiece_model, table
-from tomeflow.llm.languages import UNKNOWN, identify_languages, language_profiles
+from tomeflow.llm.languages import identify_languages, language_profiles
 from tomeflow.llm.ngram_join import similar_documents
 from tomeflow.llm.pseudonyms import pseudonymise
 from tomeflow.llm.sentencepiece_tokens import encode_texts
+from tomeflow.llm.tables import free_name, numbered, without_rows
 from tomeflow.session import fresh_work_dir, store, tune
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents, stored with a unique ``_row``: their ids may be null or repeated."""
-    folder = fresh_work_dir(docs.sparkSession, "numbered")
-    return store(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents without a letter; ``lang`` becomes the language found.
 
     Where no text has a label there is nothing to learn from, and ``lang`` stays null.
     """
-    profiles = language_profiles(docs)
+    profiles, letters = language_profiles(docs), docs.where(F.col("text").rlike(r"\p{L}"))
     if not profiles:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, profiles)
-    kept = found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred"))
-    return kept.select(*docs.columns)
+        return letters
+    # The row stays whole beside the text, whatever its columns are called.
+    found = identify_languages(letters.select(F.struct("*").alias("doc"), "text"), profiles)
+    return found.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,18 +38,22 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows repeated with their id are copies too; a null id comes after all others.
     """
-    rows = numbered(docs)
-    groups = similar_documents(rows, "_row", n=5, percent=80)
-    firsts = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
-              .agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "_row")).alias("first")).select("first._row"))
-    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
+    row, folder = free_name(docs, "row"), fresh_work_dir(spark, "near-copies")
+    rows = numbered(docs, row)
+    ids = rows.select(F.col(row).alias("row"), "doc_id")
+    groups = store(similar_documents(rows, row, n=5, percent=80).select(F.col(row).alias("row"), "component_id").join(ids, "row"), f"{folder}/groups")
+    firsts = store(groups.groupBy("component_id").agg(F.count("row").alias("n"), F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+                   .where("n > 1").select("component_id", F.col("first.row").alias("first")), f"{folder}/firsts")
+    copies = store(groups.join(firsts, "component_id").where("row != first").select(F.col("row").alias(row)), f"{folder}/copies")
+    return without_rows(rows, row, copies).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item, edited copies included."""
-    rows = numbered(docs)
-    leaks = contaminated(rows, table(spark, sf_dir, "benchmark"), "_row").select("_row").distinct()
-    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    leaks = contaminated(rows, table(spark, sf_dir, "benchmark"), row).select(row).distinct()
+    return without_rows(rows, row, store(leaks, f"{fresh_work_dir(spark, 'leaks')}/rows")).select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
