@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tomeflow.functions.keys import surrogate_key
 from tomeflow.functions.text import strip_ws, try_cast
 from tomeflow.schemas import CATEGORY_KEY, PRODUCT_KEY
+from tomeflow.session import store
 
 SAMPLE_SIZE = 5
 
@@ -37,8 +38,8 @@ def with_log_id(profile: DataFrame) -> DataFrame:
     return profile.select(surrogate_key("check_time", "table_name").alias("log_id"), "*")
 
 
-def rule_failure(rule, dup_flag: str | None = None) -> Column:
-    """Failure predicate of one configured rule (a row of quality_rules)."""
+def rule_failure(rule) -> Column:
+    """Failure predicate of one configured rule (a row of quality_rules) that looks at single rows."""
     c = F.col(rule["column_name"])
     kind = rule["check_kind"]
     if kind == "not_null":
@@ -55,45 +56,45 @@ def rule_failure(rule, dup_flag: str | None = None) -> Column:
         return bad
     if kind == "pattern":
         return c.isNull() | ~c.cast("string").rlike(rule["pattern"])
-    if kind == "unique":
-        return F.coalesce(F.col(dup_flag), F.lit(False))
     raise ValueError(f"unknown check kind {kind!r}")
 
 
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """Values of a column that several rows have, with their number and one url of them."""
+    return (df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("url").alias("url")).where("n > 1"))
+
+
 def quality_rule_results(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Checked, passed, failed, failure rate and up to five failing urls per rule.
 
     The rule set is configuration (a few rows) and is read on the driver to
-    build one predicate per rule; all rules are then counted in one aggregate
-    over the data.  Uniqueness rules first count each value (a partial
-    aggregate, safe for a hot value) and flag rows whose value repeats.
-    Samples keep the five smallest failing urls per rule through a ranked
+    build one predicate per rule; these are counted in one aggregate over the
+    data.  Uniqueness rules are counted from the number of rows of each value, a
+    partial aggregate, so no row is looked up again and a hot value does no harm.
+    Samples keep a few of the smallest failing urls per rule through a ranked
     window whose limit Spark applies before the shuffle.
     """
     spec = [r.asDict() for r in rules.orderBy("rule_id").collect()]
-    data = df
+    by_row = {r["rule_id"]: F.coalesce(rule_failure(r), F.lit(False)) for r in spec if r["check_kind"] != "unique"}
+    rule = lambda rid: F.lit(rid).cast("bigint").alias("rule_id")
+    counts = df.agg(F.count(F.lit(1)).alias("_checked"), *[F.count_if(f).alias(f"f{rid}") for rid, f in by_row.items()])
+    failed = F.array(*[F.struct(rule(rid), F.col(f"f{rid}").alias("rows_failed")) for rid in by_row]
+                     or [F.struct(rule(None), F.lit(0).cast("bigint").alias("rows_failed"))])
+    long = counts.select(F.inline(failed))
+    failing = df.select("url", F.explode(F.array_compact(F.array(*[F.when(f, rule(rid)) for rid, f in by_row.items()] or [rule(None)])))
+                        .alias("rule_id"))
     for r in spec:
         if r["check_kind"] == "unique":
-            col = r["column_name"]
-            flag = f"_dup_{r['rule_id']}"
-            dups = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-                    .where("_n > 1").select(col, F.lit(True).alias(flag)))
-            data = data.join(dups, col, "left")
-    fails = {r["rule_id"]: rule_failure(r, f"_dup_{r['rule_id']}") for r in spec}
-    counts = data.agg(F.count(F.lit(1)).alias("_checked"),
-                      *[F.count_if(F.coalesce(f, F.lit(False))).alias(f"f{rid}") for rid, f in fails.items()])
-    per_rule = F.array(*[F.struct(F.lit(rid).cast("bigint").alias("rule_id"),
-                                  F.col(f"f{rid}").alias("rows_failed")) for rid in fails])
-    long = counts.select("_checked", F.inline(per_rule))
-    failing = data.select("url", F.inline(F.filter(F.array(*[
-        F.when(F.coalesce(f, F.lit(False)), F.struct(F.lit(rid).cast("bigint").alias("rule_id")))
-        for rid, f in fails.items()]), lambda x: x.isNotNull())))
+            again = repeated_values(df, r["column_name"])
+            long = long.union(again.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n")).select(rule(r["rule_id"]), "n"))
+            failing = failing.union(again.select("url", rule(r["rule_id"])))
     w = Window.partitionBy("rule_id").orderBy(F.col("url").asc_nulls_last())
     sample = (failing.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= SAMPLE_SIZE)
               .groupBy("rule_id").agg(F.sort_array(F.collect_list("url")).alias("failed_sample")))
     meta = rules.select("rule_id", "rule_name", "severity", "action")
     rate = F.when(F.col("_checked") > 0, F.round(F.col("rows_failed") * 100.0 / F.col("_checked"), 2)).otherwise(0.0)
-    return (meta.join(long, "rule_id", "left").join(sample, "rule_id", "left").select(
+    return (meta.join(long, "rule_id", "left").join(sample, "rule_id", "left").crossJoin(F.broadcast(counts.select("_checked"))).select(
         "rule_id", "rule_name", "severity", "action",
         F.col("_checked").alias("rows_checked"),
         (F.col("_checked") - F.col("rows_failed")).alias("rows_passed"),
@@ -101,6 +102,46 @@ def quality_rule_results(df: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce("failed_sample", F.array().cast("array<string>")).alias("failed_sample")))
 
 
+# ---------------------------------------------------------------- gate
+
+def judge_rows(df: DataFrame, rules: DataFrame, work_dir: str) -> DataFrame:
+    """Add ``outcome`` and ``failed_rules`` to every row.
+
+    A row that fails a rule with action REJECT is quarantined, one that fails a
+    FLAG rule is flagged, all others are accepted.  ``failed_rules`` names the
+    failed rules of both kinds in the order of their ids.  Repeated values of
+    a uniqueness rule are stored under ``work_dir`` before they are joined: with plain
+    shuffles on both sides, Spark can split the rows of a value that many have.
+    """
+    spec = [r.asDict() for r in rules.where(F.col("action").isin("REJECT", "FLAG")).orderBy("rule_id").collect()]
+    named = {"REJECT": [], "FLAG": []}
+    data, every = df, []
+    for r in spec:
+        if r["check_kind"] == "unique":
+            mark = f"_repeated_{r['rule_id']}"
+            again = store(repeated_values(df, r["column_name"]).select(F.col("value").alias(mark)), f"{work_dir}/{mark}")
+            data = data.join(again, F.col(r["column_name"]) == F.col(mark), "left")
+            fails = F.col(mark).isNotNull()
+        else:
+            fails = F.coalesce(rule_failure(r), F.lit(False))
+        every.append(F.when(fails, F.lit(r["rule_name"])))
+        named[r["action"]].append(fails)
+    some = lambda checks: F.exists(F.array(*checks), lambda x: x) if checks else F.lit(False)
+    outcome = F.when(some(named["REJECT"]), "quarantined").when(some(named["FLAG"]), "flagged").otherwise("accepted")
+    return data.select(*(df[c] for c in df.columns), outcome.alias("outcome"),
+                       F.array_compact(F.array(*every)).cast("array<string>").alias("failed_rules"))
+
+
+def gate(df: DataFrame, rules: DataFrame, clean_path: str, quarantine_path: str, work_dir: str) -> DataFrame:
+    """Write the rows that may be loaded, unchanged, to one table and quarantined ones, with their failed
+    rules, to another; returns all rows with their outcome."""
+    judged = store(judge_rows(df, rules, work_dir), f"{work_dir}/judged")
+    kept = F.col("outcome") != "quarantined"
+    judged.where(kept).select(*df.columns).write.mode("overwrite").parquet(clean_path)
+    judged.where(~kept).select(*df.columns, "failed_rules").write.mode("overwrite").parquet(quarantine_path)
+    return judged
+
+
 # ---------------------------------------------------------------- constraints
 
 DIM_KEYS = {
