@@ -53,9 +53,9 @@ def calendar_dimension(spark: SparkSession, start: str, end: str, holidays: Data
 TRACKED = ["title", "page_count", "weight", "dimensions", "publish_year", "original_price"]
 
 
-def product_scd2(staging: DataFrame) -> DataFrame:
-    """Type 2 history per product page (url slug): a version per run of days
-    with unchanged tracked attributes, half-open [effective, expiration).
+def daily_versions(staging: DataFrame) -> DataFrame:
+    """Per product page (url slug) and observed day: its tracked attributes and ``version_number``,
+    which grows when they change; ``_new`` is 1 on a version's first day.
 
     The last observation of each key and day is a partial ``max`` over a
     struct, so after that step a key has at most one row per calendar day;
@@ -74,8 +74,18 @@ def product_scd2(staging: DataFrame) -> DataFrame:
         same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
     starts = daily.withColumn("_new", F.when(F.lag("day").over(w).isNull(), 1)
                               .when(same, 0).otherwise(1))
-    versions = starts.withColumn("version_number", F.sum("_new").over(
+    return starts.withColumn("version_number", F.sum("_new").over(
         w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+
+
+def product_scd2(staging: DataFrame) -> DataFrame:
+    """Type 2 history per product page: a version per run of days with unchanged
+    tracked attributes, half-open [effective, expiration)."""
+    return version_history(daily_versions(staging))
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """One row per version of ``daily_versions``."""
     first = versions.where("_new = 1").select("product_key", "version_number", *TRACKED,
                                               F.col("day").alias("effective_date"))
     wv = Window.partitionBy("product_key").orderBy("version_number")
@@ -86,6 +96,23 @@ def product_scd2(staging: DataFrame) -> DataFrame:
         nxt.isNull().alias("is_current"))
 
 
+def versioned_fact(staging: DataFrame, versions: DataFrame) -> DataFrame:
+    """The designed fact: every dated observation with its day and the product version of that day.
+
+    ``versions`` (``daily_versions`` of all observations) has exactly one row for the product and day
+    of each observation, so a plain equi-join finds the version without trying any other.
+    """
+    dated = staging.where(F.col("time_collect").isNotNull()).withColumns(
+        {"product_key": url_slug_segment("url"), "day": F.to_date("time_collect")})
+    sold = F.coalesce("sold_count_numeric", F.lit(0))
+    return dated.join(versions.select("product_key", "day", "version_number"), ["product_key", "day"]).select(
+        F.date_format("day", "yyyyMMdd").cast("int").alias("date_key"), "product_key", "version_number", sold.alias("quantity_sold"),
+        F.coalesce("rating_count", F.lit(0)).alias("review_count"),
+        (sold.cast("decimal(10,0)") * F.col("discount_price")).cast("decimal(26,2)").alias("revenue"),
+        "original_price", "discount_price", "discount_percent", "rating", F.col("url").alias("url_path"),
+        F.col("time_collect").alias("crawl_timestamp"), F.col("load_batch").alias("elt_batch_id"))
+
+
 def enrich_fact(staging: DataFrame, min_sold: int = 1000) -> DataFrame:
     """Revenue, on-sale and bestseller flags and lineage for every observation."""
     d, o, s = F.col("discount_price"), F.col("original_price"), F.col("sold_count_numeric")

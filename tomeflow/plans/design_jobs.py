@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tomeflow.operators import clusters, crawl, design, marts, quality
+from tomeflow.operators import clusters, crawl, design, marts, products, quality
+from tomeflow.plans import designed
 from tomeflow.plans import warehouse as plan
-from tomeflow.session import fresh_work_dir, tune
+from tomeflow.session import fresh_work_dir, store, tune
 from tomeflow.sources.staging import read_staging
 from tomeflow.sources.tables import read_table, table_path
 
@@ -73,6 +74,35 @@ def quality_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_rule_results(_staging(spark, data_dir), rules)
 
 
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route staged rows into a clean and a quarantine table by the quality rules; return every row's outcome."""
+    rules, folder = read_table(tune(spark), data_dir, "quality_rules"), fresh_work_dir(spark, "quality_gate")
+    judged = quality.gate(_staging(spark, data_dir), rules, f"{folder}/clean", f"{folder}/quarantine", f"{folder}/work")
+    return judged.select("url", "time_collect", "load_batch", "outcome", "failed_rules")
+
+
+def load_versioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the product history and the fact that refers to it; return the fact."""
+    return designed.load_versioned_fact(spark, _staging(spark, data_dir), fresh_work_dir(spark, "designed"))
+
+
+def consolidate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.consolidate_products(_staging(spark, data_dir))
+
+
+def monthly_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.monthly_net_sales(_staging(spark, data_dir))
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.price_change_events(_staging(spark, data_dir))
+
+
+def net_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the mart on the units really sold, store it and return the stored table."""
+    return store(products.net_sales_mart(_staging(spark, data_dir)), f"{fresh_work_dir(spark, 'net_sales_mart')}/mart")
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, then count constraint violations in its tables."""
     wh_dir = fresh_work_dir(spark, "warehouse")

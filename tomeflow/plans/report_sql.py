@@ -202,8 +202,8 @@ TOP_VALUES_SQL = _C + """, c AS (
   SELECT 'publisher', publisher, count(*) FROM catalogue WHERE publisher IS NOT NULL AND publisher <> '' GROUP BY 2)
 SELECT field, value, row_count, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (PARTITION BY field ORDER BY row_count DESC, value) AS rank FROM c) WHERE rank <= 5"""
-BOOKS_NEWEST_FIRST_SQL = _C + """SELECT row_number() OVER (ORDER BY time_collect DESC NULLS LAST, url) AS position, url, title, author,
-  publisher, discount_price, original_price, time_collect AS created_at FROM catalogue"""
+BOOKS_NEWEST_FIRST_SQL = _C + """SELECT row_number() OVER (ORDER BY load_batch DESC, time_collect DESC NULLS LAST, url) AS position,
+  url, title, author, publisher, discount_price, original_price, load_batch AS created_batch, time_collect FROM catalogue"""
 SEARCH_BOOKS_SQL = _C + f"""SELECT title, author, publisher, category_1, CAST({_PRICE} AS DECIMAL(15,2)) AS price, rating, url
 FROM catalogue
 WHERE (lower(title) LIKE '%mùa%' OR lower(author) LIKE '%mùa%' OR lower(publisher) LIKE '%mùa%')

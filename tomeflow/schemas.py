@@ -124,6 +124,15 @@ SALES_MART_COLUMNS = SALES_MART_SCHEMA.fieldNames()
 TOP10_SCHEMA = struct(("collect_year", I), ("collect_month", I), ("product_id", L), ("title", S), ("total_sold", L))
 TOP10_COLUMNS = TOP10_SCHEMA.fieldNames()
 
+# The designed fact, whose products are versions.
+VERSIONED_FACT_SCHEMA = struct(
+    ("date_key", I), ("product_key", S), ("version_number", I), ("quantity_sold", I), ("review_count", I),
+    ("revenue", T.DecimalType(26, 2)), ("original_price", PRICE), ("discount_price", PRICE), ("discount_percent", PERCENT),
+    ("rating", RATING), ("url_path", S), ("crawl_timestamp", TS), ("elt_batch_id", L))
+
+DATA_QUALITY_LOG_SCHEMA = struct(("log_id", L), ("check_time", TS), ("table_name", S), ("total_records", L),
+                                 ("null_count", L), ("duplicate_count", L), ("notes", S))
+
 # Product identity: six descriptive attributes, not the url.
 PRODUCT_KEY = ["title", "language", "page_count", "weight", "dimensions", "publish_year"]
 CATEGORY_KEY = ["category_1", "category_2", "category_3"]
