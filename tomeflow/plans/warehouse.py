@@ -18,17 +18,19 @@ only months touched by newly loaded batches are recomputed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tomeflow.operators import marts, warehouse as wh
-from tomeflow.schemas import (DATE_PART_FIELDS, DIM_AUTHOR_SCHEMA, DIM_CATEGORY_SCHEMA,
+from tomeflow.schemas import (DATA_QUALITY_LOG_SCHEMA, DATE_PART_FIELDS, DIM_AUTHOR_SCHEMA, DIM_CATEGORY_SCHEMA,
                               DIM_DATE_SCHEMA, DIM_PRODUCT_SCHEMA, DIM_PUBLISHER_SCHEMA,
-                              DIM_SUPPLIER_SCHEMA, FACT_SCHEMA, SALES_MART_SCHEMA, TOP10_SCHEMA)
-from tomeflow.session import path_exists
+                              DIM_SUPPLIER_SCHEMA, FACT_SCHEMA, SALES_MART_SCHEMA, STAGING_SCHEMA, TOP10_SCHEMA)
+from tomeflow.session import drop_stored, fresh_work_dir, path_exists, store
 from tomeflow.sources.staging import read_staging
 
 DIM_SCHEMAS = {
@@ -106,14 +108,41 @@ LOADERS = {
 }
 
 
+#: All tables that loads and reports expect, with their columns.
+WAREHOUSE_TABLES = {"staging_books": STAGING_SCHEMA, **DIM_SCHEMAS, "fact_book_sales": FACT_SCHEMA,
+                    "data_quality_log": DATA_QUALITY_LOG_SCHEMA}
+
+
 def create_tables(spark: SparkSession, location: str, schemas: dict[str, T.StructType]) -> list[str]:
     """Create each table that is absent, with its columns and no rows; returns the new ones' names."""
     absent = [n for n in schemas if not path_exists(spark, f"{location}/{n}")]
     for name in absent:
-        spark.createDataFrame([], schemas[name]).write.parquet(f"{location}/{name}")
+        writer = spark.createDataFrame([], schemas[name]).write
+        (writer.partitionBy("load_batch") if name == "fact_book_sales" else writer).parquet(f"{location}/{name}")
     return absent
 
 
+def create_warehouse_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Create the staging table, the star schema and the quality log where absent.
+
+    Reports for each table whether this call created it, its number of rows and its
+    columns in ascending order.  Tables that exist are left as they are.
+    """
+    created = create_tables(spark, location, WAREHOUSE_TABLES)
+    report = None
+    for name, schema in WAREHOUSE_TABLES.items():
+        path = f"{location}/{name}"
+        try:
+            columns = spark.read.parquet(path).columns
+        except AnalysisException:  # a partitioned table without a partition has no file to tell its columns
+            columns = schema.fieldNames()
+        row = spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.lit(name in created).alias("created"), "row_count",
+            F.array(*map(F.lit, sorted(columns))).alias("column_names"))
+        report = row if report is None else report.union(row)
+    return report
+
+
 def load_dimension(spark: SparkSession, staging: DataFrame, warehouse_dir: str, name: str) -> None:
     """Append one dimension's new rows.  Ids are hashes of the keys; should two
     keys ever share one, the load fails instead of merging them."""
@@ -161,18 +190,22 @@ def load_batches(spark: SparkSession, staging: DataFrame, warehouse_dir: str, on
     if staging.isEmpty():
         create_tables(spark, warehouse_dir, DIM_SCHEMAS | {"fact_book_sales": FACT_SCHEMA})
         return False
-    for name in DIM_SCHEMAS:
-        load_dimension(spark, staging, warehouse_dir, name)
+    # The rows are read once: dimensions, fact and row counts all come from this stored copy of the columns they use.
+    work = f"{fresh_work_dir(spark, 'load')}/staging"
+    staging = store(number_files(spark, staging, warehouse_dir).drop("source_file", "sold_count"), work)
+    with ThreadPoolExecutor(len(DIM_SCHEMAS)) as pool:  # six independent loads, so none waits for another's last task
+        list(pool.map(lambda name: load_dimension(spark, staging, warehouse_dir, name), DIM_SCHEMAS))
 
     # Rebalancing by batch lets AQE split a huge batch and merge small ones
     # into well-sized files instead of one file per batch per task.
-    fact = wh.fact_rows(number_files(spark, staging, warehouse_dir)).hint("rebalance", "load_batch")
+    fact = wh.fact_rows(staging).hint("rebalance", "load_batch")
     # A first load has nothing to keep, so it skips the per-partition staging
     # and renames that dynamic overwrite needs to replace only its batches.
     mode = "dynamic" if path_exists(spark, fact_path) else "static"
     (fact.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("load_batch").parquet(fact_path))
     _assert_fact_counts(spark, staging, warehouse_dir)
+    drop_stored(spark, work)
     return True
 
 

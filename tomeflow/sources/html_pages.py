@@ -249,8 +249,11 @@ def _ship_by_value() -> None:
 
 def spread(pages: DataFrame) -> DataFrame:
     """Parsing costs far more than moving a page, so pages are dealt out to all
-    cores instead of staying with the file split they came from."""
-    return pages.repartition("page_id")
+    cores instead of staying with the file split they came from.  Spark keeps a
+    number of partitions that is given; otherwise it would merge small ones."""
+    spark = pages.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return pages.repartition(parts, "page_id")
 
 
 def extract_product_fields(pages: DataFrame) -> DataFrame:
