@@ -3,7 +3,8 @@
 Layout under a warehouse folder::
 
     dim_author/ dim_publisher/ dim_supplier/ dim_category/ dim_product/ dim_date/
-    fact_book_sales/load_batch=N/        (one partition per staging batch)
+    fact_book_sales/load_run=N/          (what one load added, which may be many batches)
+    fact_batches/                        (which folder has which batch)
     sales_mart/collect_year=Y/collect_month=M/
     top_10_monthly/collect_year=Y/collect_month=M/
 
@@ -11,8 +12,8 @@ Dimensions are insert-only: each load appends the anti-joined new keys.
 Because ids are key hashes and the product's url comes from its earliest
 batch, loading many batches in one job gives exactly the tables that loading
 them one by one in ascending order gives, so a backlog is loaded in a single
-pass.  Fact partitions are written with dynamic partition overwrite, so
-re-running a batch replaces its rows.  Marts are rebuilt per month partition:
+pass.  A load writes one folder of the fact, however many batches it has, and
+re-running a batch replaces its rows there.  Marts are rebuilt per month partition:
 only months touched by newly loaded batches are recomputed.
 """
 
@@ -29,10 +30,13 @@ from pyspark.sql import types as T
 from tomeflow.operators import marts, warehouse as wh
 from tomeflow.schemas import (DATA_QUALITY_LOG_SCHEMA, DATE_PART_FIELDS, DIM_AUTHOR_SCHEMA, DIM_CATEGORY_SCHEMA,
                               DIM_DATE_SCHEMA, DIM_PRODUCT_SCHEMA, DIM_PUBLISHER_SCHEMA,
-                              DIM_SUPPLIER_SCHEMA, FACT_SCHEMA, SALES_MART_SCHEMA, STAGING_SCHEMA, TOP10_SCHEMA)
+                              DIM_SUPPLIER_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, SALES_MART_SCHEMA, STAGING_SCHEMA, TOP10_SCHEMA)
 from tomeflow.session import drop_stored, fresh_work_dir, path_exists, store
 from tomeflow.sources.staging import read_staging
 
+FACT_STORED_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("load_run", T.LongType())])
+FACT_BATCHES_SCHEMA = T.StructType([T.StructField("load_batch", T.LongType()), T.StructField("load_run", T.LongType())])
+
 DIM_SCHEMAS = {
     "dim_author": DIM_AUTHOR_SCHEMA, "dim_publisher": DIM_PUBLISHER_SCHEMA,
     "dim_supplier": DIM_SUPPLIER_SCHEMA, "dim_category": DIM_CATEGORY_SCHEMA,
@@ -57,12 +61,6 @@ class Star:
 
 # ---------------------------------------------------------------- stored star
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path)
-
-
 def add_missing_date_parts(spark: SparkSession, path: str) -> None:
     """Give a stored ``dim_date`` the five date-part columns if it lacks them.
 
@@ -87,15 +85,24 @@ def add_missing_date_parts(spark: SparkSession, path: str) -> None:
     fs.rename(src, dst)
 
 
+def _read_fact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The fact with ``load_run``, the number of the folder that holds a row."""
+    return spark.read.schema(FACT_STORED_SCHEMA).parquet(f"{warehouse_dir}/fact_book_sales")
+
+
+def read_fact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return _read_fact(spark, warehouse_dir).select(*FACT_COLUMNS)
+
+
 def read_star(spark: SparkSession, warehouse_dir: str) -> Star:
     dims = {n: spark.read.schema(s).parquet(f"{warehouse_dir}/{n}") for n, s in DIM_SCHEMAS.items()}
-    fact = spark.read.schema(FACT_SCHEMA).parquet(f"{warehouse_dir}/fact_book_sales")
-    return Star(fact=fact, **dims)
+    return Star(fact=read_fact(spark, warehouse_dir), **dims)
 
 
-def loaded_batches(spark: SparkSession, warehouse_dir: str) -> DataFrame | None:
-    fact = _read_or_none(spark, f"{warehouse_dir}/fact_book_sales", FACT_SCHEMA)
-    return None if fact is None else fact.select("load_batch").distinct()
+def loaded_batches(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """``load_batch`` of every batch in the fact."""
+    create_tables(spark, warehouse_dir, {"fact_batches": FACT_BATCHES_SCHEMA})
+    return spark.read.schema(FACT_BATCHES_SCHEMA).parquet(f"{warehouse_dir}/fact_batches").select("load_batch")
 
 
 LOADERS = {
@@ -117,8 +124,10 @@ def create_tables(spark: SparkSession, location: str, schemas: dict[str, T.Struc
     """Create each table that is absent, with its columns and no rows; returns the new ones' names."""
     absent = [n for n in schemas if not path_exists(spark, f"{location}/{n}")]
     for name in absent:
-        writer = spark.createDataFrame([], schemas[name]).write
-        (writer.partitionBy("load_batch") if name == "fact_book_sales" else writer).parquet(f"{location}/{name}")
+        if name == "fact_book_sales":
+            spark.createDataFrame([], FACT_STORED_SCHEMA).write.partitionBy("load_run").parquet(f"{location}/{name}")
+        else:
+            spark.createDataFrame([], schemas[name]).write.parquet(f"{location}/{name}")
     return absent
 
 
@@ -133,7 +142,7 @@ def create_warehouse_tables(spark: SparkSession, location: str) -> DataFrame:
     for name, schema in WAREHOUSE_TABLES.items():
         path = f"{location}/{name}"
         try:
-            columns = spark.read.parquet(path).columns
+            columns = [c for c in spark.read.parquet(path).columns if c != "load_run"]  # that is the fact's folders' name
         except AnalysisException:  # a partitioned table without a partition has no file to tell its columns
             columns = schema.fieldNames()
         row = spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -176,48 +185,55 @@ def number_files(spark: SparkSession, staging: DataFrame, warehouse_dir: str) ->
 def load_batches(spark: SparkSession, staging: DataFrame, warehouse_dir: str, only_new: bool = True) -> bool:
     """Load staging batches into the warehouse; return whether anything was loaded.
 
-    ``only_new`` skips batches already present in the fact table, so a second
+    ``only_new`` skips batches that were loaded before, so a second
     run is a no-op; with ``only_new=False`` every batch of ``staging`` is
-    reloaded (dimension appends are still insert-only, fact partitions are
+    reloaded (dimension appends are still insert-only, the batch's fact rows are
     replaced).  Absent tables are created, so they can be read after a load of nothing.
     """
     add_missing_date_parts(spark, f"{warehouse_dir}/dim_date")
+    create_tables(spark, warehouse_dir, DIM_SCHEMAS | {"fact_book_sales": FACT_SCHEMA, "fact_batches": FACT_BATCHES_SCHEMA})
     if only_new:
-        done = loaded_batches(spark, warehouse_dir)
-        if done is not None:
-            staging = staging.join(F.broadcast(done), "load_batch", "left_anti")
-    fact_path = f"{warehouse_dir}/fact_book_sales"
+        staging = staging.join(F.broadcast(loaded_batches(spark, warehouse_dir)), "load_batch", "left_anti")
     if staging.isEmpty():
-        create_tables(spark, warehouse_dir, DIM_SCHEMAS | {"fact_book_sales": FACT_SCHEMA})
         return False
     # The rows are read once: dimensions, fact and row counts all come from this stored copy of the columns they use.
-    work = f"{fresh_work_dir(spark, 'load')}/staging"
-    staging = store(number_files(spark, staging, warehouse_dir).drop("source_file", "sold_count"), work)
+    work = fresh_work_dir(spark, "load")
+    staging = store(number_files(spark, staging, warehouse_dir).drop("source_file", "sold_count"), f"{work}/staging")
     with ThreadPoolExecutor(len(DIM_SCHEMAS)) as pool:  # six independent loads, so none waits for another's last task
         list(pool.map(lambda name: load_dimension(spark, staging, warehouse_dir, name), DIM_SCHEMAS))
-
-    # Rebalancing by batch lets AQE split a huge batch and merge small ones
-    # into well-sized files instead of one file per batch per task.
-    fact = wh.fact_rows(staging).hint("rebalance", "load_batch")
-    # A first load has nothing to keep, so it skips the per-partition staging
-    # and renames that dynamic overwrite needs to replace only its batches.
-    mode = "dynamic" if path_exists(spark, fact_path) else "static"
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy("load_batch").parquet(fact_path))
-    _assert_fact_counts(spark, staging, warehouse_dir)
+    _load_fact(spark, staging, warehouse_dir, work)
     drop_stored(spark, work)
     return True
 
 
-def _assert_fact_counts(spark: SparkSession, staging: DataFrame, warehouse_dir: str) -> None:
+def _load_fact(spark: SparkSession, staging: DataFrame, warehouse_dir: str, work: str) -> None:
+    """Write the fact rows of all batches in ``staging``, each to the folder that has it or, if it is new, to one more.
+
+    A folder is written anew with the other batches that it holds.  New batches are listed last:
+    after a failure they count as not loaded, and the next load writes the same folder again.
+    """
+    known = spark.read.schema(FACT_BATCHES_SCHEMA).parquet(f"{warehouse_dir}/fact_batches")
+    last = known.agg(F.max("load_run")).first()[0]
+    run = 0 if last is None else last + 1
+    batches = store(staging.groupBy("load_batch").agg(F.count(F.lit(1)).alias("n")).join(known, "load_batch", "left")
+                    .withColumn("load_run", F.coalesce("load_run", F.lit(run).cast("long"))), f"{work}/batches")
+    rows = wh.fact_rows(staging).join(F.broadcast(batches.select("load_batch", "load_run")), "load_batch").select(*FACT_COLUMNS, "load_run")
+    again = batches.where(F.col("load_run") < run).select("load_run").distinct()
+    if not again.isEmpty():
+        others = (_read_fact(spark, warehouse_dir).join(F.broadcast(again), "load_run")
+                  .join(F.broadcast(batches.select("load_batch")), "load_batch", "left_anti").select(*rows.columns))
+        rows = rows.union(store(others, f"{work}/others"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_run")
+     .parquet(f"{warehouse_dir}/fact_book_sales"))
+    _assert_fact_counts(spark, batches, warehouse_dir)
+    batches.where(F.col("load_run") == run).select("load_batch", "load_run").write.mode("append").parquet(f"{warehouse_dir}/fact_batches")
+
+
+def _assert_fact_counts(spark: SparkSession, batches: DataFrame, warehouse_dir: str) -> None:
     """Fact rows of every loaded batch must equal its staging rows."""
-    fact = spark.read.schema(FACT_SCHEMA).parquet(f"{warehouse_dir}/fact_book_sales")
-    want = staging.groupBy("load_batch").agg(F.count(F.lit(1)).alias("n_staging"))
-    got = fact.join(F.broadcast(want.select("load_batch")), "load_batch", "left_semi") \
-        .groupBy("load_batch").agg(F.count(F.lit(1)).alias("n_fact"))
-    bad = want.join(got, "load_batch", "full_outer").where(
-        F.coalesce(F.col("n_staging"), F.lit(0)) != F.coalesce(F.col("n_fact"), F.lit(0)))
-    mismatches = bad.limit(5).collect()
+    runs = F.broadcast(batches.select("load_run").distinct())
+    got = _read_fact(spark, warehouse_dir).join(runs, "load_run").groupBy("load_batch").agg(F.count(F.lit(1)).alias("n_fact"))
+    mismatches = batches.join(got, "load_batch", "left").where(~F.col("n").eqNullSafe(F.col("n_fact"))).limit(5).collect()
     if mismatches:
         raise AssertionError(f"fact rows differ from staging rows for batches {mismatches}")
 
@@ -272,8 +288,7 @@ def refresh_warehouse(spark: SparkSession, staging: DataFrame, warehouse_dir: st
     """Load the batches of ``staging`` not yet in the warehouse, then recompute
     the mart months they touch.  A second run finds no new batch and does
     nothing.  Returns whether anything was loaded."""
-    done = loaded_batches(spark, warehouse_dir)
-    new = staging if done is None else staging.join(F.broadcast(done), "load_batch", "left_anti")
+    new = staging.join(F.broadcast(loaded_batches(spark, warehouse_dir)), "load_batch", "left_anti")
     months = touched_months(new)
     if not load_batches(spark, new, warehouse_dir, only_new=False):
         return False

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomeflow.operators import marts
 from tomeflow.plans import warehouse as plan
-from tomeflow.schemas import FACT_SCHEMA
 from tomeflow.session import fresh_work_dir
 from tomeflow.sources.staging import read_staging
 from tomeflow.sources.tables import table_path
@@ -60,7 +59,7 @@ def warehouse_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every staging batch; return the fact table."""
     wh_dir = fresh_work_dir(spark, "warehouse")
     plan.load_batches(spark, _staging(spark, data_dir), wh_dir)
-    return spark.read.schema(FACT_SCHEMA).parquet(f"{wh_dir}/fact_book_sales")
+    return plan.read_fact(spark, wh_dir)
 
 
 def _with_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
