@@ -130,6 +130,9 @@ VERSIONED_FACT_SCHEMA = struct(
     ("revenue", T.DecimalType(26, 2)), ("original_price", PRICE), ("discount_price", PRICE), ("discount_percent", PERCENT),
     ("rating", RATING), ("url_path", S), ("crawl_timestamp", TS), ("elt_batch_id", L))
 
+INGEST_METRICS_SCHEMA = struct(("batch_id", L), ("first_arrived", TS), ("last_arrived", TS), ("received", L),
+                               ("accepted", L), ("duplicate", L), ("quarantined", L))
+
 DATA_QUALITY_LOG_SCHEMA = struct(("log_id", L), ("check_time", TS), ("table_name", S), ("total_records", L),
                                  ("null_count", L), ("duplicate_count", L), ("notes", S))
 
