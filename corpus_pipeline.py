@@ -7,7 +7,7 @@ and reads it back for the next one, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomeflow.llm.decontaminate import contaminated
@@ -20,6 +20,16 @@ from tomeflow.llm.tables import free_name, numbered, without_rows
 from tomeflow.session import fresh_work_dir, store, tune
 
 
+def folded(docs: DataFrame) -> DataFrame:
+    """The text beside the whole row, so that an operator's new columns clash with none of the row's."""
+    return docs.select(F.struct("*").alias("doc"), "text")
+
+
+def unfold(result: DataFrame, columns: list[str], **new: Column) -> DataFrame:
+    """The row's columns again, some of them with new values."""
+    return result.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rejects documents without a letter; ``lang`` becomes the language found.
 
@@ -28,9 +38,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     profiles, letters = language_profiles(docs), docs.where(F.col("text").rlike(r"\p{L}"))
     if not profiles:
         return letters
-    # The row stays whole beside the text, whatever its columns are called.
-    found = identify_languages(letters.select(F.struct("*").alias("doc"), "text"), profiles)
-    return found.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
+    return unfold(identify_languages(folded(letters), profiles), docs.columns, lang=F.col("lang_pred"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +66,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data gives way to pseudonyms; ``n_chars`` follows the text."""
-    new = pseudonymise(docs, pseudonym_key())
-    return new.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return unfold(pseudonymise(folded(docs), pseudonym_key()), docs.columns, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
