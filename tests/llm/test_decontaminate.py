@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tomeflow.llm.decontaminate import alignment_scores, contaminated
+from tomeflow.llm.decontaminate import alignment_scores, contaminated, corpus_counts, item_ngrams, rare_seeds
 
 
 def textbook_score(a, b):
@@ -70,3 +70,16 @@ def test_aligns_all_of_a_stretched_copy(spark):
     found = contaminated(spark.createDataFrame([(1, copy)], "doc_id long, text string"),
                          spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
     assert [r["score"] for r in found.collect()] == [(2 * 40 - 18) / 80]
+
+
+def test_common_phrases_are_no_seeds(spark):
+    """Made-up items that share a phrase with every document; it seeds nothing, and every copy is still found."""
+    items = [(i, " ".join(["one", "of", "the", "many"] + [f"w{i}x{k}" for k in range(36)])) for i in range(5)]
+    filler = [(d, f"a{d} one of the many b{d}") for d in range(100, 200)]
+    bench = spark.createDataFrame(items, "id long, text string")
+    docs = spark.createDataFrame(filler + items + [(None, items[2][1]), (3, items[4][1])], "id long, text string")
+    grams = item_ngrams(bench, 3)
+    seeds = rare_seeds(grams, corpus_counts(docs, grams, 3), 3, 0.6)
+    assert seeds.groupBy("item").count().select("count").distinct().collect() == [(36,)]
+    found = contaminated(docs, bench.withColumnRenamed("id", "item_id"), "id").collect()
+    assert {(r["id"], r["item_id"]) for r in found} == {(i, i) for i in range(5)} | {(None, 2), (3, 4)}
