@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tomeflow.llm.ngram_join import similar_documents
+from tomeflow.llm.ngram_join import across_blocks, similar_documents
 
 
 def all_pairs(rows, n, percent):
@@ -62,3 +62,14 @@ def test_blocks_find_the_same(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_rows_left_over_cross_blocks(spark, tmp_path):
+    """A group of 1,000 rows in 10 blocks: 990 are linked, 10 are not, so each row is compared once more and these 10 with every block."""
+    rows = spark.range(1000).selectExpr("id", "7L as component")
+    groups = spark.createDataFrame([(7, 0, 999, 10)], "component long, a long, b long, blocks long")
+    links = spark.range(1, 990).selectExpr("0L as a", "id as b")
+    cells = across_blocks(rows, groups, ["component"], links, str(tmp_path / "some"))
+    assert cells.count() == 1000 + 10 * 9 and cells.select("cell").distinct().count() == 10
+    everyone = spark.range(1, 1000).selectExpr("0L as a", "id as b")
+    assert across_blocks(rows, groups, ["component"], everyone, str(tmp_path / "all")).count() == 0

@@ -15,7 +15,8 @@ narrows in steps, each linear in the documents:
 Within a tile or a group a document is compared only until it joins the
 others, so a thousand near copies cost about a thousand comparisons times the
 few that stay apart.  Tiles and groups beyond a fixed size are dealt out in
-blocks, every pair of blocks being one task's work.
+blocks, which two shared documents tie together; then only what has not joined
+the largest component is compared with the other blocks.
 """
 
 from __future__ import annotations
@@ -136,18 +137,46 @@ def exact_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     return spread(len(sets), joins)
 
 
-def in_cells(rows: DataFrame, groups: DataFrame, keys: list[str], item: str) -> DataFrame:
-    """Deal the rows of each group out to cells that one task can hold.
+def own_blocks(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``id, cell``: the rows of each group in as many cells as ``groups`` has ``blocks`` for it; its ids ``a`` and ``b`` are in all."""
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
+    every = F.expr("sequence(0L, blocks - 1)")
+    return (rows.join(groups, keys).withColumn("block", F.explode(F.when(F.col("id").isin(F.col("a"), F.col("b")), every).otherwise(own)))
+            .select("id", F.xxhash64(*keys, "block").alias("cell")))
 
-    ``groups`` has for each key the number of ``blocks`` that its rows need.  A row
-    belongs to one block and goes to the cells of all pairs of blocks that hold its own.
+
+def across_blocks(rows: DataFrame, groups: DataFrame, keys: list[str], links: DataFrame, path: str) -> DataFrame:
+    """``id, cell``: cells where rows outside their group's largest component meet all other rows of the group.
+
+    Rows that ``links`` connect need no more comparisons with each other.  Those left over
+    are dealt out in ``parts`` of a block's size, and each part meets each block in one cell.
     """
-    block = F.pmod(F.xxhash64(item), F.col("blocks")).cast("int")
-    other = F.explode(F.expr("sequence(0, cast(blocks as int) - 1)"))
-    return (rows.join(groups, keys).withColumn("_own", block).withColumn("_other", other)
-            .where("blocks = 1 or _own != _other")
-            .withColumn("cell", F.xxhash64(*keys, F.least("_own", "_other"), F.greatest("_own", "_other")))
-            .drop("_own", "_other", "blocks"))
+    joined = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("joined"))
+    placed = store(rows.join(groups.where("blocks > 1"), keys).join(joined, "id", "left")
+                   .select("id", *keys, "blocks", F.coalesce("joined", "id").alias("joined")), f"{path}/placed")
+    largest = store(placed.groupBy(*keys, "blocks", "joined").count().groupBy(*keys, "blocks")
+                    .agg(F.max_by("joined", F.struct("count", "joined")).alias("largest"),
+                         F.ceil(F.col("blocks") * (1 - F.max("count") / F.sum("count"))).alias("parts"))
+                    .where("parts > 0").drop("blocks"), f"{path}/largest")
+    dealt = (placed.join(largest, keys).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))))
+    everyone = dealt.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+    left_over = (dealt.where("joined != largest").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+                 .where("other != block").withColumn("block", F.col("other")))
+    cell = F.xxhash64(*keys, "block", "part").alias("cell")
+    return everyone.select("id", cell).union(left_over.select("id", cell))
+
+
+def links_in_groups(rows: DataFrame, groups: DataFrame, keys: list[str], find: Callable[[DataFrame, str], DataFrame],
+                    path: str) -> DataFrame:
+    """Links that connect what belongs together in each group of ``rows`` (``id`` and ``keys``).
+
+    ``find`` takes ``id, cell`` and a folder, and returns the links within each cell.
+    """
+    links = store(find(own_blocks(rows, groups, keys), f"{path}/own"), f"{path}/links")
+    if groups.where("blocks > 1").isEmpty():
+        return links
+    return links.union(find(across_blocks(rows, groups, keys, links, path), f"{path}/across"))
 
 
 def links_by_cell(cells: DataFrame, find: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -225,11 +254,14 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
                   F.sum("size").alias("total"), F.bit_xor(F.xxhash64("id")).alias("m1"), F.bit_xor(F.xxhash64("id", "id")).alias("m2"))
              .where("a < b and top = tile")
              # Copies share many n-grams; of tiles with the same members one is enough.
-             .groupBy("tile", "n", "total", "m1", "m2").agg(F.min("gram").alias("gram"))
-             .select("gram", "tile", F.ceil(F.greatest(F.col("total") / (2 * TILE_BYTES), F.col("n") / 4096)).alias("blocks")))
-    placed = in_cells(tiled.select("id", "gram", "tile"), tiles, ["gram", "tile"], "id").select("id", "cell")
-    loose = links_by_cell(placed.join(profiles.select("id", "size", "bits"), "id"),
-                          lambda t: bound_links(t["size"].to_numpy(), t["bits"].to_pylist(), percent))
+             .groupBy("tile", "n", "total", "m1", "m2", "a", "b").agg(F.min("gram").alias("gram"))
+             .select("gram", "tile", "a", "b", F.ceil(F.greatest(F.col("total") / (2 * TILE_BYTES), F.col("n") / 4096)).alias("blocks")))
+
+    def bounded(cells: DataFrame, _: str) -> DataFrame:
+        return links_by_cell(cells.join(profiles.select("id", "size", "bits"), "id"),
+                             lambda t: bound_links(t["size"].to_numpy(), t["bits"].to_pylist(), percent))
+
+    loose = links_in_groups(tiled.select("id", "gram", "tile"), store(tiles, f"{folder}/tiles"), ["gram", "tile"], bounded, f"{folder}/loose")
     groups = store(connected_components(loose), f"{folder}/groups").withColumnRenamed("node", "id")
     # Heads and signatures have done their work; what stays of the profiles is small.
     profiles = store(profiles.select("id", *same), f"{folder}/sizes")
@@ -247,11 +279,16 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
                      pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "cell", "keys"])
 
     sized = groups.join(profiles.select("id", "size"), "id")
-    blocks = (sized.groupBy("component").agg(F.sum("size").alias("total"))
-              .select("component", F.ceil(F.col("total") * 8 / TILE_BYTES).alias("blocks")))
-    cells = store(in_cells(sized.select("id", "component"), blocks, ["component"], "id").select("id", "cell"), f"{folder}/cells")
-    links = links_by_cell(docs.where(maybe_among("id", cells)).join(cells, "id").select("id", "cell", "text").mapInArrow(arrays, "id long, cell long, keys binary"),
-                          lambda t: exact_links([np.frombuffer(k, np.uint64) for k in t["keys"].to_pylist()], percent))
+    blocks = (sized.groupBy("component").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.sum("size").alias("total"))
+              .select("component", "a", "b", F.ceil(F.col("total") * 8 / TILE_BYTES).alias("blocks")))
+
+    def exact(cells: DataFrame, path: str) -> DataFrame:
+        cells = store(cells, path)
+        texts = docs.where(maybe_among("id", cells)).join(cells, "id").select("id", "cell", "text")
+        return links_by_cell(texts.mapInArrow(arrays, "id long, cell long, keys binary"),
+                             lambda t: exact_links([np.frombuffer(k, np.uint64) for k in t["keys"].to_pylist()], percent))
+
+    links = links_in_groups(sized.select("id", "component"), store(blocks, f"{folder}/blocks"), ["component"], exact, f"{folder}/exact")
     found = connected_components(links).select(F.col("node").alias("class"), "component")
     labels = classes.join(found, "class", "left").select(*same, F.coalesce("component", "class").alias("component_id"))
     return (profiles.select("id", *same).join(labels, same, "left")
