@@ -33,7 +33,7 @@ from tomeflow.llm.words import gram_loads, hash_words, join_hashes, lists, mix,
 from tomeflow.operators.components import connected_components
 from tomeflow.session import drop_stored, fresh_work_dir, store
 
-TILE_BYTES = 16 << 20   # signatures or arrays in one block of a tile
+TILE_BYTES = 8 << 20   # signatures or arrays in one block of a tile; a task holds two blocks at most
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int, weights: np.ndarray) -> list[np.ndarray]:
