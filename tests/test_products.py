@@ -11,7 +11,7 @@ from tomeflow.plans import product_sql as S
 
 CASES = {"consolidate_products": S.CONSOLIDATE_PRODUCTS_SQL, "monthly_net_sales": S.MONTHLY_NET_SALES_SQL,
          "price_change_events": S.PRICE_CHANGE_EVENTS_SQL, "net_sales_mart": S.NET_SALES_MART_SQL,
-         "load_versioned_fact": S.VERSIONED_FACT_SQL}
+         "load_versioned_fact": S.VERSIONED_FACT_SQL, "promotion_uplift": S.PROMOTION_UPLIFT_SQL}
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -54,3 +54,11 @@ def test_late_rows_renumber_versions_of_loaded_batches(spark, tmp_path):
     assert {(r.date_key, r.version_number) for r in want.where("product_key = 'a'").collect()} == {(20240101, 1), (20240103, 2), (20240105, 3)}
     again = designed.load_versioned_fact(spark, rows, f"{tmp_path}/w", batches=[3])
     assert again.count() == rows.where(F.col("time_collect").isNotNull()).count()
+
+
+def test_uplift_compares_daily_sales_on_sale_and_at_list_price(spark):
+    seen = [("01 00", 10, 100), ("01 12", 12, 80), ("03 12", 8, 100), ("04 12", 20, 80), ("04 12", 20, 100), ("05 12", 24, 0), ("06 12", 26, 100)]
+    rows = staging(spark, [dict(url="a", time_collect=f"2024-01-{t}:00:00", sold_count_numeric=n, original_price=100, discount_price=d) for t, n, d in seen]
+                   + [dict(url="b", time_collect="2024-01-01 00:00:00", sold_count_numeric=1, original_price=1, discount_price=1)])
+    # At list price from 1 to 1.5 (2 sold) and from 3.5 to 4.5 (8 above the top of 12); on sale from 1.5 to 3.5 (none) and from 4.5 to 6.5 (6).
+    assert [tuple(r) for r in products.promotion_uplift(rows).collect()] == [("a", 4.0, 6, 1.5, 10, (6 / 4) / (10 / 1.5))]

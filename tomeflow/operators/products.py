@@ -104,3 +104,33 @@ def net_sales_mart(staging: DataFrame) -> DataFrame:
     return priced.join(current, "product_key").select(
         "collect_year", "collect_month", "category_2", "product_key", "title", "author_name", F.col("units_sold").cast("long").alias("total_sold"),
         (F.col("units_sold") * F.col("price")).cast("decimal(38,2)").alias("total_revenue"), "avg_rating", "record_count")
+
+
+def promotion_uplift(staging: DataFrame) -> DataFrame:
+    """Per product: days and units really sold on sale and at list price, and the ratio of their daily sales.
+
+    Between two observations the earlier one says whether the product is on sale.  A counter
+    that falls is ignored until it rises above its highest value.  Days are reduced to their highest and first counter
+    before products are looked at over time, so a product with very many observations is worked on day by day.
+    """
+    rows = staging.where(F.col("time_collect").isNotNull() & (F.col("sold_count_numeric") > 0)
+                         & (F.col("original_price") > 0) & (F.col("discount_price") > 0))
+    seen = with_product_key(rows).groupBy("product_key", F.to_date("time_collect").alias("day"), "time_collect").agg(
+        F.max("sold_count_numeric").alias("sold"), F.max(F.col("discount_price") < F.col("original_price")).alias("on_sale"))
+    order = Window.partitionBy("product_key").orderBy("day")
+    days = (seen.groupBy("product_key", "day").agg(F.max("sold").alias("top"), F.min(F.struct("time_collect", "sold")).alias("first"))
+            .select("product_key", "day", F.max("top").over(order).alias("closing"), F.lead("first").over(order).alias("next"))
+            .withColumn("before", F.lag("closing").over(order)))
+    within = Window.partitionBy("product_key", "day").orderBy("time_collect")
+    counted = (seen.join(days, ["product_key", "day"])
+               .withColumn("counter", F.greatest("before", F.max("sold").over(within)))
+               .withColumn("until", F.coalesce(F.lead("time_collect").over(within), "next.time_collect"))
+               .withColumn("reached", F.coalesce(F.lead("counter").over(within), F.greatest("closing", "next.sold"))))
+    spans = counted.select("product_key", "on_sale", F.expr("timestampdiff(MICROSECOND, time_collect, until)").alias("time"),
+                           (F.col("reached") - F.col("counter")).cast("long").alias("units"))
+    total = lambda column, sale: F.coalesce(F.sum(F.when(F.col("on_sale") == sale, F.col(column))), F.lit(0))
+    sums = spans.where("time is not null").groupBy("product_key").agg(*(
+        (total("time", sale) / 86_400_000_000).alias(f"{name}_days") if column == "time" else total("units", sale).alias(f"{name}_units")
+        for name, sale in (("sale", True), ("list", False)) for column in ("time", "units")))
+    a_day = lambda name: F.try_divide(F.col(f"{name}_units").cast("double"), F.col(f"{name}_days"))
+    return sums.withColumn("uplift", F.try_divide(a_day("sale"), a_day("list")))

@@ -98,6 +98,10 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_change_events(_staging(spark, data_dir))
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.promotion_uplift(_staging(spark, data_dir))
+
+
 def net_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart on the units really sold, store it and return the stored table."""
     return store(products.net_sales_mart(_staging(spark, data_dir)), f"{fresh_work_dir(spark, 'net_sales_mart')}/mart")

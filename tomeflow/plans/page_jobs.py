@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tomeflow.operators import extract
+from tomeflow.operators import crawl, extract
 from tomeflow.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from tomeflow.session import fresh_work_dir, tune
 from tomeflow.sources import html_pages
@@ -79,5 +79,12 @@ def scrape_pages_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("page_id", *STAGING_COLUMNS)
 
 
-__all__ = ["extract_product_fields", "discover_listing_links", "scrape_pages_to_staging",
+def plan_recrawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that the next crawl should visit, and why."""
+    pages, attempts = (read_table(tune(spark), data_dir, name) for name in ("book_pages", "crawl_attempts"))
+    staging = read_staging(spark, table_path(data_dir, "staging_books"))
+    return crawl.plan_recrawl(unseen_listing_links(pages, staging), attempts, staging, pages)
+
+
+__all__ = ["extract_product_fields", "discover_listing_links", "scrape_pages_to_staging", "plan_recrawl",
            "pages_to_staging", "STAGING_SCHEMA"]

@@ -65,3 +65,13 @@ SELECT CAST(strftime(t.day, '%Y%m%d') AS INT) AS date_key, product_key, CAST(ver
   CAST(coalesce(sold_count_numeric, 0) * discount_price AS DECIMAL(26,2)) AS revenue, original_price, discount_price, discount_percent, rating,
   url AS url_path, time_collect AS crawl_timestamp, load_batch AS elt_batch_id
 FROM t JOIN s USING (product_key) WHERE t.day >= s.day AND t.day < s.expires"""
+
+PROMOTION_UPLIFT_SQL = _KEYED + """, g AS (SELECT product_key, time_collect AS t, max(sold_count_numeric) AS sold, bool_or(discount_price < original_price) AS sale
+  FROM o WHERE time_collect IS NOT NULL AND sold_count_numeric > 0 AND original_price > 0 AND discount_price > 0 GROUP BY 1, 2),
+c AS (SELECT *, max(sold) OVER (PARTITION BY product_key ORDER BY t) AS counter FROM g),
+n AS (SELECT product_key, sale, epoch_us(lead(t) OVER w) - epoch_us(t) AS us, lead(counter) OVER w - counter AS units
+  FROM c WINDOW w AS (PARTITION BY product_key ORDER BY t)),
+s AS (SELECT product_key, coalesce(sum(us) FILTER (sale), 0) / 86400000000 AS sale_days, CAST(coalesce(sum(units) FILTER (sale), 0) AS BIGINT) AS sale_units,
+  coalesce(sum(us) FILTER (NOT sale), 0) / 86400000000 AS list_days, CAST(coalesce(sum(units) FILTER (NOT sale), 0) AS BIGINT) AS list_units
+  FROM n WHERE us IS NOT NULL GROUP BY 1)
+SELECT *, (sale_units / nullif(sale_days, 0)) / nullif(list_units / nullif(list_days, 0), 0) AS uplift FROM s"""
