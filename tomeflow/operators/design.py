@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tomeflow.functions.keys import surrogate_key
-from tomeflow.functions.text import slug, strip_ws, url_slug_segment
+from tomeflow.functions.text import is_blank, slug, strip_ws, url_slug_segment
 from tomeflow.operators import warehouse as wh
 from tomeflow.schemas import PRODUCT_KEY
 
@@ -96,8 +96,8 @@ def version_history(versions: DataFrame) -> DataFrame:
         nxt.isNull().alias("is_current"))
 
 
-def versioned_fact(staging: DataFrame, versions: DataFrame) -> DataFrame:
-    """The designed fact: every dated observation with its day and the product version of that day.
+def versioned_fact(staging: DataFrame, versions: DataFrame, *more: Column) -> DataFrame:
+    """The designed fact: every dated observation with its day and the product version of that day, and ``more`` of its columns.
 
     ``versions`` (``daily_versions`` of all observations) has exactly one row for the product and day
     of each observation, so a plain equi-join finds the version without trying any other.
@@ -110,7 +110,7 @@ def versioned_fact(staging: DataFrame, versions: DataFrame) -> DataFrame:
         F.coalesce("rating_count", F.lit(0)).alias("review_count"),
         (sold.cast("decimal(10,0)") * F.col("discount_price")).cast("decimal(26,2)").alias("revenue"),
         "original_price", "discount_price", "discount_percent", "rating", F.col("url").alias("url_path"),
-        F.col("time_collect").alias("crawl_timestamp"), F.col("load_batch").alias("elt_batch_id"))
+        F.col("time_collect").alias("crawl_timestamp"), F.col("load_batch").alias("elt_batch_id"), *more)
 
 
 def enrich_fact(staging: DataFrame, min_sold: int = 1000) -> DataFrame:
@@ -201,5 +201,48 @@ def category_product_counts(staging: DataFrame) -> DataFrame:
         "full_path", F.col("depth").cast("int"), "total_products")
 
 
+# ---------------------------------------------------------------- one key per name, however it is spelled
+
+UNKNOWN_PARTY, NO_CATEGORY = "khong-xac-dinh", "khong-phan-loai"
+PARTIES = ["author", "publisher", "supplier"]
+
+
+def name_key(name: Column | str) -> Column:
+    """The slug of a name or, where nothing of it fits into one, the trimmed name itself."""
+    return F.coalesce(F.nullif(slug(name), F.lit("")), strip_ws(name))
+
+
+def party_key(kind: str) -> Column:
+    return F.when(is_blank(kind), UNKNOWN_PARTY).otherwise(name_key(kind)).alias(f"{kind}_id")
+
+
+def category_nodes() -> Column:
+    """Tree nodes that a row's category levels lead through, top first; the last one is the row's own category."""
+    nodes, filled, path = [], F.lit(True), None
+    for depth in (1, 2, 3):
+        level = f"category_{depth}"
+        filled, parent = filled & ~is_blank(level), path
+        path = name_key(level) if path is None else F.concat_ws("/", path, name_key(level))
+        nodes.append(F.when(filled, F.struct(path.alias("category_id"), F.lit(depth).alias("depth"), strip_ws(level).alias("name"),
+                                             (F.lit(None).cast("string") if parent is None else parent).alias("parent_id"))))
+    none = F.struct(F.lit(NO_CATEGORY).alias("category_id"), F.lit(1).alias("depth"), F.lit(None).cast("string").alias("name"),
+                    F.lit(None).cast("string").alias("parent_id"))
+    return F.when(is_blank("category_1"), F.array(none)).otherwise(F.array_compact(F.array(*nodes)))
+
+
+def party_dimension(rows: DataFrame, kind: str) -> DataFrame:
+    """One row per key with one of its spellings, its products, units and mean rating."""
+    return rows.groupBy(f"{kind}_id").agg(F.min(f"{kind}_name").alias(f"{kind}_name"), F.count_distinct("product_key").alias("total_products"),
+                                          F.sum("quantity_sold").alias("total_sold"),
+                                          F.try_divide(F.sum("rating").cast("double"), F.count("rating")).alias("avg_rating"))
+
+
+def category_dimension(rows: DataFrame) -> DataFrame:
+    """The category tree: one row per key with its parent and the products at or below it."""
+    nodes = rows.select("product_key", F.inline("category_nodes"))
+    found = nodes.groupBy("category_id").agg(F.min(F.struct("depth", "name", "parent_id")).alias("node"), F.count_distinct("product_key").alias("total_products"))
+    return found.select("category_id", "node.*", "total_products")
+
+
 __all__ = ["calendar_dimension", "product_scd2", "enrich_fact", "natural_keys", "dimension_rollups",
            "category_hierarchy", "category_product_counts", "PRODUCT_KEY"]

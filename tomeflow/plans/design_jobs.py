@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tomeflow.operators import clusters, crawl, design, marts, products, quality
+from tomeflow.operators import clusters, crawl, design, forecast, marts, products, quality
 from tomeflow.plans import designed
 from tomeflow.plans import warehouse as plan
 from tomeflow.session import fresh_work_dir, store, tune
@@ -86,6 +86,14 @@ def load_versioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return designed.load_versioned_fact(spark, _staging(spark, data_dir), fresh_work_dir(spark, "designed"))
 
 
+def build_designed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the nine designed tables; return the fact with all its keys."""
+    holidays, attempts, rules = (read_table(tune(spark), data_dir, name) for name in ("holidays", "crawl_attempts", "quality_rules"))
+    tables = designed.build_designed_warehouse(spark, _staging(spark, data_dir), holidays, attempts, rules, fresh_work_dir(spark, "designed"))
+    return tables["fact_sales"].select("date_key", "product_key", "version_number", "author_id", "publisher_id", "supplier_id", "category_id",
+                                       "quantity_sold", "revenue", "url_path", "crawl_timestamp", "elt_batch_id")
+
+
 def consolidate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.consolidate_products(_staging(spark, data_dir))
 
@@ -107,6 +115,11 @@ def net_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(products.net_sales_mart(_staging(spark, data_dir)), f"{fresh_work_dir(spark, 'net_sales_mart')}/mart")
 
 
+def forecast_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each category from the stored mart on the units really sold."""
+    return forecast.forecast_category_sales(net_sales_mart(spark, data_dir))
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, then count constraint violations in its tables."""
     wh_dir = fresh_work_dir(spark, "warehouse")
