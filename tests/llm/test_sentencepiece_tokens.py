@@ -37,6 +37,31 @@ def test_ids_and_texts_equal_the_library(model):
     assert [t for t, back in zip(TEXTS, coder.decode(ids)) if t.replace("▁", " ") != back] == []
 
 
+class Watched:
+    """A tokenizer that counts the texts it gets and can lose the last piece of each."""
+
+    def __init__(self, inner, lossy=False):
+        self.inner, self.lossy, self.texts = inner, lossy, 0
+
+    def __getattr__(self, name):
+        return getattr(self.inner, name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.inner.encode_batch_fast([t[:-1] for t in texts] if self.lossy else texts, **options)
+
+
+def test_new_words_are_merged_together_and_compared():
+    coder, text = SentencePieceCoder(bpe_model()), " ".join(f"word{i}" for i in range(2000))
+    want = coder.library.encode(text)
+    coder.tokenizer = Watched(coder.tokenizer)
+    assert coder.encode([text])[0].tolist() == want and coder.tokenizer.texts < 20
+    coder.forget()
+    coder.tokenizer = Watched(coder.tokenizer.inner, lossy=True)
+    with pytest.raises(ValueError, match="differs"):
+        coder.encode([text])
+
+
 def test_columns(spark):
     rows = [(i, t, "x") for i, t in enumerate([None, *TEXTS])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")

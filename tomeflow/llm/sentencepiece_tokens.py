@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6  # types of pieces
 UNIGRAM, BPE = 1, 2
 BATCH_CHARS = 1 << 17
 KNOWN_WORDS = 250_000  # words remembered before a worker starts anew
+JOINED_WORDS = 500  # new words merged as one text, which costs less than one by one
 
 
 def read_model(model: bytes):
@@ -78,6 +80,8 @@ class SentencePieceCoder:
 
         self.library, proto = SentencePieceProcessor(model_proto=model), read_model(model)
         self.names = [p.piece for p in proto.pieces]
+        # Characters that each piece spells; those that stand for something else get more than any text has.
+        self.letters = np.array([len(p.piece) if p.type in (NORMAL, USER_DEFINED) else 1 << 32 for p in proto.pieces], np.int64)
         rules, self.tokenizer = proto.normalizer_spec, build_tokenizer(proto)
         plain = read_model(model)  # the library's model for words that are normalised already
         plain.normalizer_spec.precompiled_charsmap = b""
@@ -94,23 +98,35 @@ class SentencePieceCoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = defaultdict(count().__next__)  # a new word gets the next number
         self.ids, self.sizes, self.exact = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, bool)
 
+    def merge(self, texts: list[str]) -> list[list[int]]:
+        marked = [t.replace(" ", SPACE) for t in texts]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+
     def learn(self, words: list[str]) -> None:
-        """Merge new words, all in one multithreaded batch, and see whether they decode to themselves."""
-        marked = [w.replace(" ", SPACE) for w in words]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
-        if self.by_word.encode(words, num_threads=1) != found:
-            raise ValueError("the rebuilt tokenizer differs from the SentencePiece model")
+        """Merge new words, all in one multithreaded batch, and see whether they decode to themselves.
+
+        Each word must have the pieces that the SentencePiece library gives it.
+        """
+        found = self.by_word.encode(words, num_threads=1)
+        starts = range(0, len(words), JOINED_WORDS)
+        for k, ids in zip(starts, self.merge(["".join(words[k:k + JOINED_WORDS]) for k in starts])):
+            part = slice(k, k + JOINED_WORDS)
+            # A word that begins without a space may merge with the one before, so words that differ are looked at one by one.
+            if ids != list(chain.from_iterable(found[part])) and self.merge(words[part]) != found[part]:
+                raise ValueError("the rebuilt tokenizer differs from the SentencePiece model")
+        ids, sizes = np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64)
         # Most words are their pieces put together; only the others need the decoder.
-        exact = np.fromiter((SPACE not in w and "".join([self.names[i] for i in ids]) == m
-                             for w, m, ids in zip(words, marked, found)), bool)
+        ends = np.concatenate([[0], np.cumsum(self.letters[ids])])[np.concatenate([[0], np.cumsum(sizes)])]
+        exact = (np.diff(ends) == np.fromiter(map(len, words), np.int64)) & np.array([SPACE not in w for w in words], bool)
+        spelt = "".join(map(self.names.__getitem__, ids[np.repeat(exact, sizes)].tolist()))
+        exact &= spelt == "".join(compress(words, exact)).replace(" ", SPACE)
         rest = np.flatnonzero(~exact).tolist()
         back = self.tokenizer.decode_batch([found[k] for k in rest], skip_special_tokens=False)
         exact[rest] = [words[k] == text for k, text in zip(rest, back)]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64)])
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
         self.exact = np.concatenate([self.exact, exact])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,7 +137,7 @@ class SentencePieceCoder:
         known, before, codes, counts = self.known, len(self.known), [], []
         for text in ready:
             own = self.words.findall(self.prefix + text) if text else []
-            codes += [known.setdefault(w, len(known)) for w in own]
+            codes += map(known.__getitem__, own)
             counts.append(len(own))
         if len(known) > before:
             self.learn(list(islice(known, before, None)))
